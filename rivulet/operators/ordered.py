@@ -24,7 +24,7 @@ BUCKET = "_obucket"
 
 #: Rows per order bucket. Large enough that bucket summaries stay small,
 #: small enough that one bucket of one key fits a task comfortably.
-ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_BUCKET = 1_000_000
 
 _ROW_FRAMES = {"count", "sum", "max", "min"}
 
@@ -57,17 +57,21 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def add_order_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET,
-                     name: str = BUCKET) -> DataFrame:
-    """Add a bucket number that rises with ``order_col`` and holds about
-    ``rows_per_bucket`` rows when the order values are spread evenly.
+                     name: str = BUCKET, min_buckets: int | None = None) -> DataFrame:
+    """Add a bucket number that rises with ``order_col``: about
+    ``rows_per_bucket`` rows per bucket when order values are spread evenly,
+    and at least ``min_buckets`` buckets (default: the session's default
+    parallelism) so that small inputs still use every core.
 
     The bucket width comes from one scalar subquery (range / wanted buckets),
     so the plan stays lazy and no rows pass through the driver. Bucket labels
     are ``floor(order / width)``: they need not start at 0, only rise with
     the order column.
     """
+    if min_buckets is None:
+        min_buckets = df.sparkSession.sparkContext.defaultParallelism
     span = F.max(order_col).cast("double") - F.min(order_col).cast("double") + F.lit(1.0)
-    buckets = F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_bucket)))
+    buckets = F.greatest(F.lit(max(1, int(min_buckets))), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_bucket)))
     width = df.select((span / buckets).alias("w")).scalar()
     return df.withColumn(name, F.floor(F.col(order_col).cast("double") / width).cast("long"))
 

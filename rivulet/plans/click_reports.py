@@ -242,9 +242,11 @@ def periodic_user_pv(spark: SparkSession, folder: str, period_ms: int = 10_000)
     """Each user's cumulative page views every ``period_ms`` from the user's
     first click, up to the last event time of the table, idle ticks included.
 
-    Rows are counted per (user, first tick at or after the row), then every
-    tick is generated and a running sum per user fills the idle ones. Ticks
-    per user are bounded by the time span, not by the user's row count.
+    A row first counts at the first tick at or after it. Counts change only
+    at ticks that received rows, so the running sum is taken over those
+    (at most one per row); each count then holds until the next such tick
+    and is expanded over its run of ticks with a narrow ``explode``. No
+    join or window touches the full grid of ticks.
     """
     visits = load(spark, folder, "visits").select("user_name", "ts_ms")
     horizon = visits.select(F.max("ts_ms")).scalar()
@@ -252,14 +254,16 @@ def periodic_user_pv(spark: SparkSession, folder: str, period_ms: int = 10_000)
     rows = visits.join(first, "user_name")
     k = F.greatest(F.lit(1), F.ceil((F.col("ts_ms") - F.col("_f")) / F.lit(period_ms))).cast("long")
     per_tick = rows.groupBy("user_name", "_f", k.alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("user_name").orderBy("_k")
     last_k = F.floor((horizon - F.col("_f")) / F.lit(period_ms)).cast("long")
-    ticks = (first.where(last_k >= 1)
-             .withColumn("_k", F.explode(F.sequence(F.lit(1).cast("long"), last_k))))
-    filled = ticks.join(per_tick, ["user_name", "_f", "_k"], "left")
-    w = Window.partitionBy("user_name").orderBy("_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cnt = F.sum(F.coalesce(F.col("_n"), F.lit(0))).over(w).cast("long")
-    return filled.select("user_name", W.to_ts(F.col("_f") + F.col("_k") * F.lit(period_ms)).alias("tick_ts"),
-                         cnt.alias("cnt"))
+    runs = per_tick.select(
+        "user_name", "_f", "_k",
+        F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cnt"),
+        F.coalesce(F.lead("_k").over(w) - 1, last_k).alias("_until"))
+    runs = runs.where(F.col("_k") <= last_k).withColumn("_until", F.least("_until", last_k))
+    ticks = runs.withColumn("_t", F.explode(F.sequence("_k", "_until")))
+    return ticks.select("user_name", W.to_ts(F.col("_f") + F.col("_t") * F.lit(period_ms)).alias("tick_ts"),
+                        F.col("_cnt").cast("long").alias("cnt"))
 
 
 PERIODIC_USER_PV_SQL = """

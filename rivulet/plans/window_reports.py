@@ -146,20 +146,21 @@ def early_fire_counts(spark: SparkSession, folder: str, size_ms: int = 10_000, t
                       delay_ms: int = 2_000) -> DataFrame:
     """Partial view count per URL at every tick of each tumbling window.
 
-    A row first counts at the tick after it; each (url, window) gives one row
-    per tick from its first counted row to the window end, found by counting
-    rows per tick and summing them in tick order within the (url, window).
+    A row first counts at the tick after it. Counts change only at ticks that
+    received rows, so the running sum is taken over those within each
+    (url, window) and each count is expanded over its run of ticks up to the
+    next change or the window end.
     """
     rows = W.windowed_rows(_clicks_with_url(spark, folder), size_ms, None, delay_ms)
     fire = rows.withColumn("_fire", W.floor_to("ts_ms", tick_ms) + F.lit(tick_ms))
     per_tick = fire.groupBy("url", "_ws", "_we", "_fire").agg(F.count(F.lit(1)).alias("_n"))
-    first = per_tick.groupBy("url", "_ws", "_we").agg(F.min("_fire").alias("_first"))
-    ticks = first.withColumn("_fire", F.explode(F.sequence("_first", "_we", F.lit(tick_ms).cast("long"))))
-    filled = ticks.join(per_tick, ["url", "_ws", "_we", "_fire"], "left")
-    w = (Window.partitionBy("url", "_ws").orderBy("_fire")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cnt = F.sum(F.coalesce(F.col("_n"), F.lit(0))).over(w)
-    return filled.select("url", *W.window_bounds(), W.to_ts("_fire").alias("fire_ts"), cnt.cast("long").alias("cnt"))
+    w = Window.partitionBy("url", "_ws").orderBy("_fire")
+    runs = per_tick.select(
+        "url", "_ws", "_we", "_fire",
+        F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cnt"),
+        F.coalesce(F.lead("_fire").over(w) - F.lit(tick_ms), F.col("_we")).alias("_until"))
+    ticks = runs.withColumn("_t", F.explode(F.sequence("_fire", "_until", F.lit(tick_ms).cast("long"))))
+    return ticks.select("url", *W.window_bounds(), W.to_ts("_t").alias("fire_ts"), F.col("_cnt").cast("long").alias("cnt"))
 
 
 EARLY_FIRE_COUNTS_SQL = f"""

@@ -207,3 +207,34 @@ def test_synthetic_clicks_repeatable_and_uniform(spark):
     assert small(3) == small(3)
     assert small(3) != small(4)
     assert [r[0] for r in small(3)] == list(range(200)) and small(3)[1][3] == 15
+
+
+def test_buffered_export_flush_sizes(spark, folder, visits):
+    import tempfile as tf
+
+    from rivulet.sinks.external import buffered_export
+
+    target = tf.mkdtemp(prefix="rivulet-flushes-")
+
+    class SizeRecorder:
+        """Writes one line per flush with its size; published on commit."""
+
+        def __init__(self, name):
+            self.path = os.path.join(target, name)
+            self.sizes = []
+
+        def flush(self, rows):
+            self.sizes.append(len(rows))
+
+        def commit(self):
+            with open(self.path, "w") as f:
+                f.write("\n".join(map(str, self.sizes)))
+
+        def close(self):
+            self.sizes = []
+
+    df = spark.read.parquet(os.path.join(folder, "visits.parquet")).repartition(5)
+    buffered_export(df, 0, SizeRecorder, flush_size=10)
+    sizes = [int(x) for name in os.listdir(target) for x in open(os.path.join(target, name)).read().split()]
+    assert sum(sizes) == len(visits)
+    assert max(sizes) <= 10 and len(os.listdir(target)) == 5
