@@ -46,7 +46,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     """Equi-join on same-named columns, treating null keys as equal."""
     keys = list(keys)
     if not keys:
-        return left.crossJoin(right)
+        raise ValueError("join_on needs at least one key")
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                      *[c for c in right.columns if c not in keys])
     cond = None

@@ -128,7 +128,7 @@ def routed_messages(log: DataFrame, marker: str = "[urgent]") -> DataFrame:
 
 def routed_log_write(spark: SparkSession, folder: str, marker: str = "[urgent]") -> DataFrame:
     """Messages with the partition chosen by ``marker``; write them with
-    :func:`rivulet.sinks.log_sink.write_to_topic`."""
+    :func:`rivulet.sinks.external.write_to_topic`."""
     return routed_messages(_log(spark, folder), marker)
 
 

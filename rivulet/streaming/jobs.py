@@ -203,3 +203,107 @@ def start_running_max(clicks: DataFrame, path: str, checkpoint: str, available_n
         _running_max, RUNNING_MAX_SCHEMA, "step long, first_url string, best long", "append",
         GroupStateTimeout.NoTimeout)
     return _start(out, path, checkpoint, lambda b: b, available_now=available_now)
+
+
+FOLLOWUP_SCHEMA = "kind string, user_name string, ts_ms long"
+
+
+def _event_time_followups(delay_ms: int):
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pending = set(state.get[0]) if state.exists else set()
+        if state.hasTimedOut:
+            mark = state.getCurrentWatermarkMs()
+            due = sorted(t for t in pending if t <= mark)
+            pending -= set(due)
+            if due:
+                yield pd.DataFrame({"kind": "followup", "user_name": key[0], "ts_ms": due})
+        else:
+            rows = pd.concat(list(batches), ignore_index=True)
+            pending |= set((rows["ts_ms"] + delay_ms).tolist())
+            yield pd.DataFrame({"kind": "arrival", "user_name": key[0], "ts_ms": rows["ts_ms"].to_numpy()})
+        if pending:
+            state.update((sorted(pending),))
+            state.setTimeoutTimestamp(min(pending))
+        else:
+            state.remove()
+    return run
+
+
+def start_event_time_followup(clicks: DataFrame, path: str, checkpoint: str, delay_ms: int = 10_000,
+                              disorder: str = "2 seconds", available_now: bool = True) -> StreamingQuery:
+    """For each click an ``arrival`` row, and one ``followup`` row per distinct
+    (user, time + ``delay_ms``) fired by an event-time timer once the
+    watermark passes it; all due follow-ups of a user fire together."""
+    timed = with_event_time(clicks, disorder).select("user_name", "ts_ms", "ts")
+    out = timed.groupBy("user_name").applyInPandasWithState(
+        _event_time_followups(delay_ms), FOLLOWUP_SCHEMA, "pending array<long>", "append",
+        GroupStateTimeout.EventTimeTimeout)
+    return _start(out, path, checkpoint, lambda b: b, available_now=available_now)
+
+
+PROCESSING_FOLLOWUP_SCHEMA = "kind string, user_name string, seq long, at_ms long"
+
+
+def _processing_time_followups(delay_ms: int):
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seqs, dues = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
+        now = state.getCurrentProcessingTimeMs()
+        if not state.hasTimedOut:
+            rows = pd.concat(list(batches), ignore_index=True)
+            seqs += rows["seq"].tolist()
+            dues += [now + delay_ms] * len(rows)
+            yield pd.DataFrame({"kind": "arrival", "user_name": key[0], "seq": rows["seq"].to_numpy(), "at_ms": now})
+        ready = [i for i, d in enumerate(dues) if d <= now]
+        if ready:
+            yield pd.DataFrame({"kind": "followup", "user_name": key[0], "seq": [seqs[i] for i in ready],
+                                "at_ms": now})
+        keep = [i for i, d in enumerate(dues) if d > now]
+        if keep:
+            state.update(([seqs[i] for i in keep], [dues[i] for i in keep]))
+            state.setTimeoutDuration(max(1, min(dues[i] for i in keep) - now))
+        else:
+            state.remove()
+    return run
+
+
+def start_processing_time_followup(clicks: DataFrame, path: str, checkpoint: str, delay_ms: int = 10_000,
+                                   interval: str = "1 second") -> StreamingQuery:
+    """For each click an ``arrival`` row now and a ``followup`` row once
+    ``delay_ms`` of wall-clock time have passed (checked every ``interval``)."""
+    out = clicks.select("user_name", "seq").groupBy("user_name").applyInPandasWithState(
+        _processing_time_followups(delay_ms), PROCESSING_FOLLOWUP_SCHEMA, "seqs array<long>, dues array<long>",
+        "append", GroupStateTimeout.ProcessingTimeTimeout)
+    return _start(out, path, checkpoint, lambda b: b, available_now=False, interval=interval)
+
+
+def start_union_feeds(visits: DataFrame, log: DataFrame, path: str, checkpoint: str, disorder: str = "2 seconds",
+                      available_now: bool = True) -> StreamingQuery:
+    """Merge clicks from ``visits`` and clicks parsed from the log into one
+    stream, duplicates kept. Each input declares its own watermark; the
+    merged stream's event-time progress is the slower input's (Spark's
+    default minimum policy)."""
+    a = with_event_time(visits.select(F.lit("visits").alias("feed"), "user_name", "url", "ts_ms"), disorder)
+    clicks, _ = parse_clicks(log.where(F.col("topic").isin("web-clicks", "app-clicks")), "value")
+    b = with_event_time(clicks.select(F.lit("log").alias("feed"), "user_name", "url", "ts_ms"), disorder)
+    return _start(a.unionByName(b).drop("ts"), path, checkpoint, lambda x: x, available_now=available_now)
+
+
+def synthetic_click_stream(spark: SparkSession, users: DataFrame, urls: DataFrame, rows_per_second: int,
+                           seed: int = 42, step_ms: int = 1_000, t0_ms: int = 0) -> DataFrame:
+    """A load-test click stream at ``rows_per_second``: row ``id`` of Spark's
+    rate source takes its user and URL by seeded hashes of ``id`` (as the
+    batch generator does), and time ``t0_ms + id * step_ms``."""
+    from rivulet.plans.row_jobs import indexed_values
+
+    # Number the lists once; the checkpoint (in the cluster's shared
+    # checkpoint folder) keeps every micro-batch from recomputing them.
+    u = indexed_values(users, "user_name").checkpoint(eager=True)
+    r = indexed_values(urls, "url").checkpoint(eager=True)
+    ku = u.select(F.count(F.lit(1))).first()[0]
+    kr = r.select(F.count(F.lit(1))).first()[0]
+    ids = (spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
+           .select(F.col("value").alias("id"),
+                   F.pmod(F.xxhash64(F.col("value"), F.lit(seed), F.lit(1)), F.lit(ku)).alias("_ui"),
+                   F.pmod(F.xxhash64(F.col("value"), F.lit(seed), F.lit(2)), F.lit(kr)).alias("_ri")))
+    out = ids.join(u.withColumnRenamed("_idx", "_ui"), "_ui").join(r.withColumnRenamed("_idx", "_ri"), "_ri")
+    return out.select("id", "user_name", "url", (F.lit(t0_ms) + F.col("id") * F.lit(step_ms)).alias("ts_ms"))

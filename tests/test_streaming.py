@@ -139,3 +139,77 @@ def test_click_log_ingest_stream(spark, src):
         Counter(tuple(r) for r in want.select(cols).collect())
     rejected = S.read_output(spark, f"{d}/quarantine").count()
     assert rejected == L.click_log_quarantine(spark, src).count()
+
+
+def test_event_time_followup_stream(spark, src):
+    from rivulet.plans.click_reports import event_time_followup
+
+    v = pd.read_parquet(f"{src}/visits.parquet").sort_values("ts_ms").reset_index(drop=True)
+    sentinel = pd.DataFrame({"seq": [0], "user_name": ["~sentinel"], "url": [None], "ts_ms": [v.ts_ms.max() + 10 ** 9]})
+    got = _run_in_two_parts(spark, v, len(v) // 2, S.start_event_time_followup, sentinel).drop("batch_id")
+    got = got.where("user_name != '~sentinel'")
+    want = event_time_followup(spark, src)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def test_processing_time_followup_stream(spark, src):
+    import time
+
+    v = pd.read_parquet(f"{src}/visits.parquet").head(50)
+    d = tempfile.mkdtemp(prefix="rivulet-stream-")
+    os.makedirs(f"{d}/in")
+    v.to_parquet(f"{d}/in/part-0.parquet")
+    stream = spark.readStream.schema(spark.createDataFrame(v.head(1)).schema).parquet(f"{d}/in")
+    q = S.start_processing_time_followup(stream, f"{d}/out", f"{d}/ck", delay_ms=1_000, interval="500 milliseconds")
+    deadline = time.time() + 60
+    while time.time() < deadline:
+        time.sleep(2)
+        if os.path.exists(f"{d}/out") and S.read_output(spark, f"{d}/out").where("kind = 'followup'").count() == len(v):
+            break
+    q.stop()
+    out = S.read_output(spark, f"{d}/out").toPandas()
+    arrivals = out[out.kind == "arrival"].set_index("seq").at_ms
+    follow = out[out.kind == "followup"].set_index("seq").at_ms
+    assert sorted(arrivals.index) == sorted(v.seq) and sorted(follow.index) == sorted(v.seq)
+    assert ((follow - arrivals.reindex(follow.index)) >= 1_000).all()
+
+
+def test_union_feeds_stream(spark, src):
+    from rivulet.plans.log_reports import union_feeds
+
+    d = tempfile.mkdtemp(prefix="rivulet-stream-")
+    for name in ["visits", "log_records"]:
+        os.makedirs(f"{d}/{name}")
+        pd.read_parquet(f"{src}/{name}.parquet").to_parquet(f"{d}/{name}/part-0.parquet")
+    vs = spark.readStream.schema(spark.read.parquet(f"{src}/visits.parquet").schema).parquet(f"{d}/visits")
+    ls = spark.readStream.schema(spark.read.parquet(f"{src}/log_records.parquet").schema).parquet(f"{d}/log_records")
+    # The archive holds copies of some records; the stream sees each copy.
+    S.start_union_feeds(vs, ls.dropDuplicates(["topic", "partition", "offset"]), f"{d}/out", f"{d}/ck").awaitTermination()
+    got = S.read_output(spark, f"{d}/out")
+    want = union_feeds(spark, src)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def test_synthetic_click_stream(spark, src):
+    visits = spark.read.parquet(f"{src}/visits.parquet")
+    stream = S.synthetic_click_stream(spark, visits, visits, rows_per_second=200, seed=5)
+    d = tempfile.mkdtemp(prefix="rivulet-stream-")
+    q = (stream.writeStream.format("parquet").option("path", f"{d}/out").option("checkpointLocation", f"{d}/ck")
+         .trigger(processingTime="1 second").start())
+    import time
+
+    deadline = time.time() + 90
+    while time.time() < deadline:
+        time.sleep(3)
+        if q.lastProgress and os.path.exists(f"{d}/out") and spark.read.parquet(f"{d}/out").count() > 0:
+            break
+    q.stop()
+    got = spark.read.parquet(f"{d}/out")
+    from rivulet.plans.row_jobs import generate_clicks
+
+    n = got.count()
+    assert n > 0
+    ids = [r.id for r in got.select("id").collect()]
+    batch = generate_clicks(spark, visits, visits, max(ids) + 1, 5, 0, 1_000).where(F.col("id").isin(ids))
+    assert Counter(tuple(r) for r in got.select("id", "user_name", "url", "ts_ms").collect()) == \
+        Counter(tuple(r) for r in batch.collect())
