@@ -23,7 +23,7 @@ def write_tables(spark, **tables) -> str:
     return folder
 
 
-# The click file of the documentation example: four users, row 4 out of order.
+# A small click file: four users, row 4 out of order (arrives after later times).
 CLICK_FILE = [
     (1, "令狐冲", "./home", 1000), (2, "令狐冲", "./home", 1001), (3, "依琳", "./cart", 2000),
     (4, "任盈盈", "./pro?id=1001", 1000), (5, "令狐冲", "./home", 4000), (6, "依琳", "./pro?id=0003", 5000),

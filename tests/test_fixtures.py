@@ -1,5 +1,5 @@
-"""Documented example inputs with their recorded or derived results, run
-through the same query functions the library registers."""
+"""Small hand-built inputs with known results, run through the same query
+functions the library registers."""
 
 from __future__ import annotations
 
