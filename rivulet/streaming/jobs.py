@@ -49,7 +49,9 @@ def _start(df: DataFrame, path: str, checkpoint: str, transform: Callable[[DataF
 
 def with_event_time(clicks: DataFrame, delay: str, ts_col: str = "ts_ms") -> DataFrame:
     """Add the event-time column ``ts`` from epoch milliseconds and declare the
-    tolerated disorder."""
+    tolerated disorder; a stream that already has ``ts`` keeps its own."""
+    if "ts" in clicks.columns:
+        return clicks
     return clicks.withColumn("ts", F.timestamp_millis(F.col(ts_col))).withWatermark("ts", delay)
 
 
@@ -307,3 +309,49 @@ def synthetic_click_stream(spark: SparkSession, users: DataFrame, urls: DataFram
                    F.pmod(F.xxhash64(F.col("value"), F.lit(seed), F.lit(2)), F.lit(kr)).alias("_ri")))
     out = ids.join(u.withColumnRenamed("_idx", "_ui"), "_ui").join(r.withColumnRenamed("_idx", "_ri"), "_ri")
     return out.select("id", "user_name", "url", (F.lit(t0_ms) + F.col("id") * F.lit(step_ms)).alias("ts_ms"))
+
+
+def parsed_click_stream(log: DataFrame, topics=("web-clicks", "app-clicks"), delay: str = "2 seconds") -> DataFrame:
+    """Clicks parsed from a log stream with event time ``ts`` and tolerated
+    disorder ``delay``; copies of a record (same topic, partition, offset)
+    carry the same event time and count once. Unparsable records are left
+    out (the ingest job keeps them in its quarantine)."""
+    clicks, _ = parse_clicks(log.where(F.col("topic").isin(list(topics))), "value",
+                             keep=["topic", "partition", "offset"])
+    return with_event_time(clicks, delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+
+
+def start_live_top_urls_from_log(log: DataFrame, path: str, checkpoint: str, delay: str = "2 seconds",
+                                 available_now: bool = True) -> StreamingQuery:
+    """End to end: parse click lines from the log stream and report the top 2
+    URLs per 10 s window sliding by 5 s."""
+    return start_top_urls(parsed_click_stream(log, delay=delay), path, checkpoint, delay=delay,
+                          available_now=available_now)
+
+
+def start_click_log_relay(log: DataFrame, source_topic: str, checkpoint: str, path: str | None = None,
+                          bootstrap_servers: str | None = None, target_topic: str | None = None,
+                          horizon: str = "1 day", available_now: bool = True) -> StreamingQuery:
+    """Relay click records of ``source_topic`` re-rendered as ``user, url, ts``.
+
+    With ``bootstrap_servers`` and ``target_topic`` the messages go to that
+    topic through Spark's Kafka sink; otherwise each micro-batch is written
+    to ``path``. Unparsable records are not relayed; the checkpoint makes a
+    restart resume after the last relayed micro-batch.
+    """
+    from rivulet.functions.parse import render_click
+
+    records = (log.where(F.col("topic") == source_topic).withWatermark("timestamp", horizon)
+               .dropDuplicatesWithinWatermark(RECORD_KEY))
+    clicks, _ = parse_clicks(records, "value", keep=["partition", "offset", "key"])
+    messages = clicks.select(F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), "key",
+                             render_click().alias("value"))
+    if bootstrap_servers and target_topic:
+        writer = (messages.select("key", "value").writeStream.format("kafka")
+                  .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", target_topic)
+                  .option("checkpointLocation", checkpoint))
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+        return writer.start()
+    if not path:
+        raise ValueError("give a target topic or an output path")
+    return _start(messages, path, checkpoint, lambda b: b, available_now=available_now)

@@ -213,3 +213,35 @@ def test_synthetic_click_stream(spark, src):
     batch = generate_clicks(spark, visits, visits, max(ids) + 1, 5, 0, 1_000).where(F.col("id").isin(ids))
     assert Counter(tuple(r) for r in got.select("id", "user_name", "url", "ts_ms").collect()) == \
         Counter(tuple(r) for r in batch.collect())
+
+
+def _log_stream(spark, src, d):
+    os.makedirs(f"{d}/in", exist_ok=True)
+    pd.read_parquet(f"{src}/log_records.parquet").to_parquet(f"{d}/in/part-0.parquet")
+    return spark.readStream.schema(spark.read.parquet(f"{src}/log_records.parquet").schema).parquet(f"{d}/in")
+
+
+def test_click_log_relay_stream(spark, src):
+    d = tempfile.mkdtemp(prefix="rivulet-stream-")
+    S.start_click_log_relay(_log_stream(spark, src, d), "web-clicks", f"{d}/ck", path=f"{d}/out").awaitTermination()
+    got = S.read_output(spark, f"{d}/out")
+    want = L.click_log_relay(spark, src)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def test_live_top_urls_from_log_stream(spark, src):
+    d = tempfile.mkdtemp(prefix="rivulet-stream-")
+    # One micro-batch holds every record, so none is late; a far-future record closes the windows.
+    log = pd.read_parquet(f"{src}/log_records.parquet")
+    far = log.iloc[:1].assign(topic="web-clicks", partition=9, offset=0, key=None,
+                              value=f"~sentinel, ./sentinel, {int(log.timestamp.max().timestamp() * 1000) + 10 ** 9}",
+                              timestamp=log.timestamp.max() + pd.Timedelta(days=30)).astype(log.dtypes.to_dict())
+    os.makedirs(f"{d}/in")
+    log.to_parquet(f"{d}/in/part-0.parquet")
+    far.to_parquet(f"{d}/in/part-1.parquet")
+    stream = spark.readStream.schema(spark.read.parquet(f"{src}/log_records.parquet").schema) \
+        .option("maxFilesPerTrigger", 1).parquet(f"{d}/in")
+    S.start_live_top_urls_from_log(stream, f"{d}/out", f"{d}/ck").awaitTermination()
+    got = S.read_output(spark, f"{d}/out").where("url != './sentinel'")
+    want = L.live_top_urls_from_log(spark, src)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
