@@ -245,3 +245,42 @@ def test_live_top_urls_from_log_stream(spark, src):
     got = S.read_output(spark, f"{d}/out").where("url != './sentinel'")
     want = L.live_top_urls_from_log(spark, src)
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def _sorted_parts(src, table, order):
+    frame = pd.read_parquet(f"{src}/{table}.parquet").sort_values(order).reset_index(drop=True)
+    return frame, len(frame) // 2
+
+
+def test_previous_event_stream(spark, src):
+    v, split = _sorted_parts(src, "visits", ["seq"])
+    got = _run_in_two_parts(spark, v, split, S.start_previous_event).drop("batch_id")
+    want = U.previous_event(spark, src)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def test_changelog_stream(spark, src):
+    v, split = _sorted_parts(src, "visits", ["seq"])
+    got = _run_in_two_parts(spark, v, split, S.start_user_url_count_changelog).drop("batch_id")
+    want = U.user_url_count_changelog(spark, src)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def test_login_fail_stream(spark, src):
+    from rivulet.plans.pairings import login_fail_detect
+
+    logins, split = _sorted_parts(src, "logins", ["ts_ms", "seq"])
+    got = _run_in_two_parts(spark, logins, split, S.start_login_fail_detect).drop("batch_id")
+    want = login_fail_detect(spark, src)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def test_behavior_rule_match_stream(spark, src):
+    from rivulet.plans.pairings import behavior_rule_match
+
+    actions, split = _sorted_parts(src, "user_actions", ["ts_ms", "seq"])
+    rules = f"{src}/action_rules.parquet"
+    got = _run_in_two_parts(spark, actions, split,
+                            lambda s, out, ck: S.start_behavior_rule_match(s, rules, out, ck)).drop("batch_id")
+    want = behavior_rule_match(spark, src)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
