@@ -26,7 +26,7 @@ BUCKET = "_obucket"
 #: small enough that one bucket of one key fits a task comfortably.
 ROWS_PER_BUCKET = 1_000_000
 
-_ROW_FRAMES = {"count", "sum", "max", "min"}
+_ROW_FRAMES = {"count", "sum", "max", "min", "prev_max"}
 
 
 def _cols(names: Sequence[str] | str | None) -> list[str]:
@@ -110,6 +110,8 @@ def running(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequence[str]
 
     ``aggs`` maps an output name to ``(kind, expr)`` with kind in
     ``count``, ``sum``, ``max`` or ``min``; ``count`` counts non-null ``expr``.
+    ``prev_max`` is the maximum over the earlier rows only (null for a key's
+    first row).
     Rows tied in order are taken one by one, as a ROWS frame does.
     Max and min also work on structs, which gives running arg-max and first or
     last rows. As in :func:`prior_max`, one marker row per (key, bucket)
@@ -120,7 +122,7 @@ def running(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequence[str]
     for name, (kind, _) in aggs.items():
         if kind not in _ROW_FRAMES:
             raise ValueError(f"unsupported running aggregate {kind!r}")
-        kinds[name] = "sum" if kind == "count" else kind
+        kinds[name] = {"count": "sum", "prev_max": "max"}.get(kind, kind)
     tmp = {name: f"_ra_{i}" for i, name in enumerate(aggs)}
 
     def value(kind: str, expr: Column) -> Column:
@@ -138,9 +140,11 @@ def running(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequence[str]
         *keys, BUCKET, F.lit(0).alias("_ra_rank"),
         *[agg(kinds[name], tmp[name]).over(w_before).alias(tmp[name]) for name in aggs])
     rows = b.withColumn("_ra_rank", F.lit(1)).unionByName(markers, allowMissingColumns=True)
-    w_in = (Window.partitionBy(*keys, BUCKET).orderBy("_ra_rank", *order_cols)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    outs = [agg(kinds[name], tmp[name]).over(w_in).alias(name) for name in aggs]
+    w_in = Window.partitionBy(*keys, BUCKET).orderBy("_ra_rank", *order_cols)
+    upto = {False: w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+            True: w_in.rowsBetween(Window.unboundedPreceding, -1)}
+    outs = [agg(kinds[name], tmp[name]).over(upto[kind == "prev_max"]).alias(name)
+            for name, (kind, _) in aggs.items()]
     return (rows.select("*", *outs)
             .where(F.col("_ra_rank") == 1)
             .drop("_ra_rank", BUCKET, *tmp.values()))

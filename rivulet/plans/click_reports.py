@@ -145,14 +145,18 @@ def session_summary(spark: SparkSession, folder: str, gap_ms: int = 5_000) -> Da
     """
     visits = load(spark, folder, "visits").dropDuplicates(["seq"])
     s = W.sessions(visits, ["user_name"], "ts_ms", gap_ms)
+    # Two-level aggregate: per (session, url) first, so distinct pages need no
+    # separate distinct-aggregation pass over the rows.
     order = F.struct("ts_ms", "seq")
-    agg = s.groupBy("user_name", "_session").agg(
-        F.count(F.lit(1)).alias("clicks"), F.count_distinct("url").alias("pages"),
-        F.min_by("url", order).alias("entry_url"), F.max_by("url", order).alias("exit_url"),
-        F.max("ts_ms").alias("_last"))
+    per_url = s.groupBy("user_name", "_session", "url").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(order).alias("_first"), F.max(order).alias("_last"))
+    agg = per_url.groupBy("user_name", "_session").agg(
+        F.sum("_n").alias("clicks"), F.count("url").alias("pages"),
+        F.min_by("url", "_first").alias("entry_url"), F.max_by("url", "_last").alias("exit_url"),
+        F.max("_last.ts_ms").alias("_end"))
     return agg.select("user_name", W.to_ts("_session").alias("session_start"),
-                      W.to_ts(F.col("_last") + F.lit(gap_ms)).alias("session_end"),
-                      "clicks", "pages", "entry_url", "exit_url")
+                      W.to_ts(F.col("_end") + F.lit(gap_ms)).alias("session_end"),
+                      F.col("clicks").cast("long").alias("clicks"), "pages", "entry_url", "exit_url")
 
 
 SESSION_SUMMARY_SQL = _SESSIONS_SQL.format(src="(SELECT DISTINCT * FROM visits)") + """

@@ -101,14 +101,14 @@ def leader_history(spark: SparkSession, folder: str) -> DataFrame:
     and stay consistent; the copies are expanded back at the end. The lead
     passes at a step exactly when the updated user's count is at least the
     highest count reached before, so the leader after any step is the user of
-    the latest such step: two running maxima over the global arrival order.
+    the latest such step: running maxima over the global arrival order.
     """
     deliveries = (load(spark, folder, "visits").groupBy("seq", "user_name")
                   .agg(F.count(F.lit(1)).alias("_m")))
     d = running(deliveries, "user_name", "seq", {"_cu": ("sum", F.col("_m"))})
-    d = running(d, [], "seq", {"_gs": ("sum", F.col("_m"))})
-    # Highest user count reached by earlier deliveries.
-    d = prior_max(d, "seq", "_cu", out="_lprev")
+    # Global step at each delivery, and the highest user count reached by
+    # earlier deliveries (seq is unique per delivery here).
+    d = running(d, [], "seq", {"_gs": ("sum", F.col("_m")), "_lprev": ("prev_max", F.col("_cu"))})
     takes = F.col("_lprev").isNull() | (F.col("_cu") >= F.col("_lprev"))
     d = prior_max(d, "seq", F.when(takes, F.struct("seq", "user_name")), out="_lead_before")
     steps = d.withColumn("_i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_m") - 1)))

@@ -78,3 +78,19 @@ def test_lookback(df, rows):
     want = [(u, s, t, lst[i - 1][1] if i >= 1 else None, lst[i - 3][1] if i >= 3 else None)
             for u, lst in _by_key(rows).items() for i, (s, t) in enumerate(lst)]
     assert got == sorted(want, key=_key)
+
+
+def test_running_prev_max(spark):
+    # Unique order values, as after grouping repeated deliveries.
+    rnd = random.Random(3)
+    rows = [(i * 7 + rnd.randint(0, 3) * 0, rnd.choice(["hot", "hot", "a", "b"]), rnd.randint(0, 1000)) for i in range(300)]
+    df = spark.createDataFrame(rows, "seq long, u string, ts long")
+    got = sorted((r.seq, r.pm, r.gpm) for r in
+                 O.running(O.running(df, "u", "seq", {"pm": ("prev_max", F.col("ts"))}, rows_per_bucket=17),
+                           [], "seq", {"gpm": ("prev_max", F.col("ts"))}, rows_per_bucket=17).collect())
+    want = []
+    for s, u, t in rows:
+        before_u = [t2 for s2, u2, t2 in rows if s2 < s and u2 == u]
+        before = [t2 for s2, _, t2 in rows if s2 < s]
+        want.append((s, max(before_u) if before_u else None, max(before) if before else None))
+    assert got == sorted(want)
