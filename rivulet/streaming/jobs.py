@@ -484,3 +484,59 @@ def start_behavior_rule_match(actions: DataFrame, rules_path: str, path: str, ch
                                        F.col("v_rule_id").alias("rule_id"))
 
     return _start(paired, path, checkpoint, alerts, available_now=available_now)
+
+
+def start_session_count(clicks: DataFrame, path: str, checkpoint: str, gap: str = "5 seconds",
+                        delay: str = "2 seconds", available_now: bool = True) -> StreamingQuery:
+    """Clicks per user session (a session ends after ``gap`` without a click),
+    each session emitted once the watermark passes its end."""
+    sessions = (with_event_time(clicks, delay).groupBy(F.session_window("ts", gap).alias("s"), "user_name")
+                .agg(F.count(F.lit(1)).alias("cnt")))
+    return _start(sessions, path, checkpoint, lambda b: b.select(
+        "user_name", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "cnt"),
+        available_now=available_now)
+
+
+PROFILE_SCHEMA = ("user_name string, step long, seq long, cnt long, url_cnt long, first_url string, "
+                  "last_ts_ms long")
+
+
+def _running_profile(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+    if state.exists:
+        step, first_url, urls, counts = state.get
+        per_url = dict(zip(urls, counts))
+    else:
+        step, first_url, per_url = 0, rows["url"].iloc[0], {}
+    steps, url_cnts = [], []
+    for url in rows["url"]:
+        step += 1
+        steps.append(step)
+        if url is None:
+            url_cnts.append(None)
+        else:
+            per_url[url] = per_url.get(url, 0) + 1
+            url_cnts.append(per_url[url])
+    state.update((step, first_url, list(per_url), list(per_url.values())))
+    yield pd.DataFrame({"user_name": key[0], "step": steps, "seq": rows["seq"].to_numpy(), "cnt": steps,
+                        "url_cnt": pd.array(url_cnts, dtype="Int64"), "first_url": first_url,
+                        "last_ts_ms": rows["ts_ms"].to_numpy()})
+
+
+def start_running_profile(clicks: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Per user and arriving row: visits so far, visits of this URL so far, the
+    first URL and this row's time; the per-user profile (with its URL counts)
+    lives in the state store and survives restarts."""
+    out = clicks.select("user_name", "seq", "url", "ts_ms").groupBy("user_name").applyInPandasWithState(
+        _running_profile, PROFILE_SCHEMA, "step long, first_url string, urls array<string>, counts array<long>",
+        "append", GroupStateTimeout.NoTimeout)
+    return _start(out, path, checkpoint, lambda b: b, available_now=available_now)
+
+
+def start_most_active_user(clicks: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """The user with the most clicks so far (ties to the user whose last click
+    arrived later), re-decided after every micro-batch from running counts."""
+    counts = clicks.groupBy("user_name").agg(F.count(F.lit(1)).alias("cnt"), F.max("seq").alias("_last"))
+    return _start(counts, path, checkpoint,
+                  lambda b: b.orderBy(F.desc("cnt"), F.desc("_last")).limit(1).select("user_name", "cnt"),
+                  mode="complete", available_now=available_now)

@@ -284,3 +284,31 @@ def test_behavior_rule_match_stream(spark, src):
                             lambda s, out, ck: S.start_behavior_rule_match(s, rules, out, ck)).drop("batch_id")
     want = behavior_rule_match(spark, src)
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def test_session_count_stream(spark, src):
+    from rivulet.plans.click_reports import session_count
+
+    v = pd.read_parquet(f"{src}/visits.parquet").sort_values("ts_ms").reset_index(drop=True)
+    sentinel = pd.DataFrame({"seq": [0], "user_name": ["~sentinel"], "url": [None], "ts_ms": [v.ts_ms.max() + 10 ** 9]})
+    # All clicks in one micro-batch (none late), then the sentinel closes the sessions.
+    got = _run_in_two_parts(spark, v, len(v), S.start_session_count, sentinel).drop("batch_id")
+    got = got.where("user_name != '~sentinel'")
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in session_count(spark, src).collect())
+
+
+def test_running_profile_stream(spark, src):
+    v, split = _sorted_parts(src, "visits", ["seq"])
+    got = _run_in_two_parts(spark, v, split, S.start_running_profile).drop("batch_id")
+    want = U.running_profile(spark, src)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def test_most_active_user_stream(spark, src):
+    from rivulet.plans.click_reports import most_active_user
+
+    v, split = _sorted_parts(src, "visits", ["seq"])
+    got = _run_in_two_parts(spark, v, split, S.start_most_active_user)
+    last = got.agg(F.max("batch_id")).first()[0]
+    final = [tuple(r) for r in got.where(F.col("batch_id") == last).drop("batch_id").collect()]
+    assert final == [tuple(r) for r in most_active_user(spark, src).collect()]
