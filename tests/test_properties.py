@@ -238,3 +238,62 @@ def test_buffered_export_flush_sizes(spark, folder, visits):
     sizes = [int(x) for name in os.listdir(target) for x in open(os.path.join(target, name)).read().split()]
     assert sum(sizes) == len(visits)
     assert max(sizes) <= 10 and len(os.listdir(target)) == 5
+
+
+def test_hash_upsert_and_index_writers(spark, folder, visits):
+    import tempfile as tf
+
+    from rivulet.sinks.external import index_documents, last_url_per_user, search_documents, upsert_hash
+
+    target = tf.mkdtemp(prefix="rivulet-clients-")
+
+    class FileHash:
+        """Made-up hash client: each task's writes go to a file of field/value lines."""
+
+        def __init__(self):
+            self.lines = []
+
+        def hset_many(self, name, mapping):
+            self.lines += [json.dumps([name, k, v]) for k, v in mapping.items()]
+
+        def close(self):
+            fd, path = tf.mkstemp(dir=target, prefix="hash-")
+            with os.fdopen(fd, "w") as f:
+                f.write("\n".join(self.lines))
+
+    class FileIndex:
+        """Made-up index client: bulk requests go to a file of id/document lines."""
+
+        def __init__(self):
+            self.lines = []
+
+        def bulk_index(self, index, docs):
+            self.lines += [json.dumps([index, i, d]) for i, d in docs]
+
+        def close(self):
+            fd, path = tf.mkstemp(dir=target, prefix="index-")
+            with os.fdopen(fd, "w") as f:
+                f.write("\n".join(self.lines))
+
+    clicks = spark.read.parquet(os.path.join(folder, "visits.parquet"))
+    payload = last_url_per_user(clicks)
+    upsert_hash(payload, FileHash, batch=7)
+    upsert_hash(payload, FileHash, batch=7)  # delivered twice: the hash must not change
+    final = {}
+    for name in sorted(os.listdir(target)):
+        if name.startswith("hash-"):
+            for line in open(os.path.join(target, name)).read().splitlines():
+                h, k, v = json.loads(line)
+                assert h == "event"
+                final[k] = v
+    last = visits.dropna(subset=["url"]).sort_values("seq").groupby("user_name").url.last().to_dict()
+    assert final == last
+    index_documents(search_documents(clicks), FileIndex, batch=50)
+    docs = {}
+    for name in os.listdir(target):
+        if name.startswith("index-"):
+            for line in open(os.path.join(target, name)).read().splitlines():
+                idx, i, d = json.loads(line)
+                assert idx == "clicks" and i not in docs
+                docs[i] = json.loads(d)
+    assert set(docs) == set(visits.seq)
