@@ -28,9 +28,11 @@ from rivulet.functions.strings import words
 from rivulet.sources.log_archive import RECORD_KEY
 
 
-def read_output(spark: SparkSession, path: str) -> DataFrame:
-    """Everything the query has committed so far, without the batch column."""
-    return spark.read.parquet(path).drop("batch_id")
+def read_output(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Everything the query has committed so far, without the batch column.
+    Give the output ``schema`` to read a folder that may not hold data files yet."""
+    reader = spark.read.schema(f"{schema}, batch_id long") if schema else spark.read
+    return reader.parquet(path).drop("batch_id")
 
 
 def _per_batch_writer(path: str, transform: Callable[[DataFrame], DataFrame]):

@@ -164,10 +164,11 @@ def test_processing_time_followup_stream(spark, src):
     deadline = time.time() + 60
     while time.time() < deadline:
         time.sleep(2)
-        if os.path.exists(f"{d}/out") and S.read_output(spark, f"{d}/out").where("kind = 'followup'").count() == len(v):
+        if os.path.exists(f"{d}/out") and S.read_output(spark, f"{d}/out", S.PROCESSING_FOLLOWUP_SCHEMA) \
+                .where("kind = 'followup'").count() == len(v):
             break
     q.stop()
-    out = S.read_output(spark, f"{d}/out").toPandas()
+    out = S.read_output(spark, f"{d}/out", S.PROCESSING_FOLLOWUP_SCHEMA).toPandas()
     arrivals = out[out.kind == "arrival"].set_index("seq").at_ms
     follow = out[out.kind == "followup"].set_index("seq").at_ms
     assert sorted(arrivals.index) == sorted(v.seq) and sorted(follow.index) == sorted(v.seq)
