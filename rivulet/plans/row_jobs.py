@@ -213,8 +213,10 @@ def window_apply(spark: SparkSession, folder: str, fn: Callable[[tuple, pd.DataF
     if fn is None:
         fn, schema = summarise_window, WINDOW_SUMMARY_SCHEMA
     rows = W.assign_windows(_visits(spark, folder), "ts_ms", size_ms)
-    groups = rows.groupBy("user_name", "_ws", "_we").agg(
-        F.sort_array(F.collect_list(F.struct("ts_ms", "seq", "url"))).alias("_rows"))
+    ordered = F.sort_array(F.collect_list(F.struct("ts_ms", "seq", "url")))
+    groups = rows.groupBy("user_name", "_ws", "_we").agg(ordered.alias("_rows")).select(
+        "user_name", "_ws", "_we",
+        *[F.col("_rows").getField(c).alias(c) for c in ("ts_ms", "seq", "url")])
     return groups.mapInPandas(_apply_per_group(fn), schema)
 
 
@@ -222,8 +224,9 @@ def _apply_per_group(fn: Callable[[tuple, pd.DataFrame], pd.DataFrame | list[dic
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             frames, records = [], []
-            for user, start, end, rows in zip(batch["user_name"], batch["_ws"], batch["_we"], batch["_rows"]):
-                out = fn((user, start, end), pd.DataFrame.from_records(list(rows), columns=["ts_ms", "seq", "url"]))
+            for user, start, end, ts, seq, url in zip(batch["user_name"], batch["_ws"], batch["_we"],
+                                                      batch["ts_ms"], batch["seq"], batch["url"]):
+                out = fn((user, start, end), pd.DataFrame({"ts_ms": ts, "seq": seq, "url": url}))
                 if isinstance(out, pd.DataFrame):
                     frames.append(out)
                 else:
