@@ -64,12 +64,23 @@ FROM r WHERE rn <= 2
 """
 
 
-def tumble_user_counts_sql(spark: SparkSession, folder: str) -> DataFrame:
-    """Clicks per user in 2 s tumbling windows, as SQL."""
-    view = _clicks(spark, folder)
+def user_counts_per_window(spark: SparkSession, view: str, size: str = "2 seconds") -> DataFrame:
+    """Clicks per user in tumbling windows of ``size`` over a declared click
+    view with the computed event-time column ``et``, as SQL."""
     return spark.sql(f"""
         SELECT user_name, window.start AS window_start, window.end AS window_end, count(*) AS cnt
-        FROM {view} GROUP BY user_name, window(et, '2 seconds')""")
+        FROM {view} GROUP BY user_name, window(et, '{size}')""")
+
+
+def tumble_user_counts_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per user in 2 s tumbling windows, as SQL over the click table."""
+    return user_counts_per_window(spark, _clicks(spark, folder))
+
+
+def tumble_user_counts_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Clicks per user in 2 s tumbling windows, as SQL over a click table
+    declared on headerless CSV files."""
+    return user_counts_per_window(spark, declare_csv_click_view(spark, csv_path, "csv_window_clicks"))
 
 
 TUMBLE_USER_COUNTS_SQL_SQL = """

@@ -215,3 +215,11 @@ def test_sessions(spark):
     assert summary[1] == ("u", ts(10001), ts(15001), 2, 1, "./a", None)
     counts = Counter(r.user_name for r in C.session_count(spark, folder).collect())
     assert counts == {"u": 2, "v": 1}
+
+
+def test_sql_window_job_over_csv(spark, clicks):
+    folder = tempfile.mkdtemp(prefix="rivulet-csv-")
+    write_csv(spark.read.parquet(f"{clicks}/visits.parquet").select("user_name", "url", "ts_ms"), f"{folder}/in")
+    assert _windows(C.tumble_user_counts_csv(spark, f"{folder}/in")) == {
+        "令狐冲": [(2, 2), (6, 1), (8, 1), (10, 1)], "依琳": [(4, 1), (6, 1)],
+        "任盈盈": [(2, 1), (8, 1)], "jop": [(1502, 1)]}
