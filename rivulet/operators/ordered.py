@@ -76,8 +76,17 @@ def add_order_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_
     return df.withColumn(name, F.floor(F.col(order_col).cast("double") / width).cast("long"))
 
 
+def _bucketed(df: DataFrame, order_col: str, rows_per_bucket: int, bucket: str | None) -> DataFrame:
+    """``df`` with the working bucket column: a copy of ``bucket`` when the
+    caller already has one that rises with the order, else a new one."""
+    if bucket is not None:
+        return df.withColumn(BUCKET, F.col(bucket))
+    return add_order_bucket(df, order_col, rows_per_bucket)
+
+
 def prior_max(df: DataFrame, order_col: str, value: str | Column, keys: Sequence[str] | str = (),
-              out: str = "prior_max", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+              out: str = "prior_max", rows_per_bucket: int = ROWS_PER_BUCKET,
+              bucket: str | None = None) -> DataFrame:
     """Add ``out`` = the largest ``value`` among rows (of the same ``keys``) whose
     integral ``order_col`` is strictly smaller; null when there is none.
 
@@ -89,7 +98,7 @@ def prior_max(df: DataFrame, order_col: str, value: str | Column, keys: Sequence
     """
     keys = _cols(keys)
     val = F.col(value) if isinstance(value, str) else value
-    b = add_order_bucket(df, order_col, rows_per_bucket).withColumn("_pm_v", val)
+    b = _bucketed(df, order_col, rows_per_bucket, bucket).withColumn("_pm_v", val)
     per_bucket = b.groupBy(*keys, BUCKET).agg(F.max("_pm_v").alias("_pm_b"),
                                               F.min(order_col).alias("_pm_first"))
     w_before = _window(keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -105,7 +114,8 @@ def prior_max(df: DataFrame, order_col: str, value: str | Column, keys: Sequence
 
 
 def running(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequence[str] | str,
-            aggs: dict[str, tuple[str, Column]], rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+            aggs: dict[str, tuple[str, Column]], rows_per_bucket: int = ROWS_PER_BUCKET,
+            bucket: str | None = None) -> DataFrame:
     """Add running aggregates over each key's rows in order, current row included.
 
     ``aggs`` maps an output name to ``(kind, expr)`` with kind in
@@ -113,6 +123,9 @@ def running(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequence[str]
     ``prev_max`` is the maximum over the earlier rows only (null for a key's
     first row).
     Rows tied in order are taken one by one, as a ROWS frame does.
+    Chained passes over the same rows can share one ``bucket`` column
+    (any column that rises with the first order column), which saves
+    recomputing the bucket width over the previous pass.
     Max and min also work on structs, which gives running arg-max and first or
     last rows. As in :func:`prior_max`, one marker row per (key, bucket)
     carries the totals of earlier buckets into a single window.
@@ -131,7 +144,7 @@ def running(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequence[str]
     def agg(kind: str, c: str) -> Column:
         return {"sum": F.sum(c), "max": F.max(c), "min": F.min(c)}[kind]
 
-    b = add_order_bucket(df, order_cols[0], rows_per_bucket)
+    b = _bucketed(df, order_cols[0], rows_per_bucket, bucket)
     b = b.select("*", *[value(kind, expr).alias(tmp[name]) for name, (kind, expr) in aggs.items()])
     per_bucket = b.groupBy(*keys, BUCKET).agg(
         *[agg(kinds[name], tmp[name]).alias(tmp[name]) for name in aggs])
@@ -151,7 +164,8 @@ def running(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequence[str]
 
 
 def with_lookback(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequence[str] | str,
-                  k: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[DataFrame, list[str]]:
+                  k: int, rows_per_bucket: int = ROWS_PER_BUCKET,
+                  bucket: str | None = None) -> tuple[DataFrame, list[str]]:
     """Prepare ``df`` for window functions that look back at most ``k`` rows
     within each key, without putting a whole key in one task.
 
@@ -163,7 +177,7 @@ def with_lookback(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequence
     then sees exactly what a window partitioned by key alone would see.
     """
     keys, order_cols = _cols(keys), _cols(order_cols)
-    b = add_order_bucket(df, order_cols[0], rows_per_bucket)
+    b = _bucketed(df, order_cols[0], rows_per_bucket, bucket)
     # The last k rows of each (key, bucket): at most k per bucket.
     w_desc = Window.partitionBy(*keys, BUCKET).orderBy(*[F.col(c).desc() for c in order_cols])
     tail = b.withColumn("_lb_rn", F.row_number().over(w_desc)).where(F.col("_lb_rn") <= k).drop("_lb_rn")

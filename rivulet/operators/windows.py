@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.ordered import prior_max
+from rivulet.operators.ordered import add_order_bucket, prior_max
 
 SECOND = 1000
 MINUTE = 60 * SECOND
@@ -127,7 +127,8 @@ def sessions(df: DataFrame, keys: Sequence[str], ts_col: str, gap_ms: int) -> Da
     """
     from rivulet.operators.ordered import running
 
-    rows = prior_max(df, ts_col, ts_col, keys=keys, out="_prev_ts")
+    rows = add_order_bucket(df, ts_col, name="_sb")
+    rows = prior_max(rows, ts_col, ts_col, keys=keys, out="_prev_ts", bucket="_sb")
     ts = F.col(ts_col)
     starts = F.when(F.col("_prev_ts").isNull() | (ts - F.col("_prev_ts") > F.lit(gap_ms)), ts)
-    return running(rows, keys, [ts_col], {"_session": ("max", starts)}).drop("_prev_ts")
+    return running(rows, keys, [ts_col], {"_session": ("max", starts)}, bucket="_sb").drop("_prev_ts", "_sb")

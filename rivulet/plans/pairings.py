@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import joins as J
 from rivulet.operators import windows as W
-from rivulet.operators.ordered import drop_halo, running, with_lookback
+from rivulet.operators.ordered import add_order_bucket, drop_halo, running, with_lookback
 from rivulet.sources.tables import load
 
 
@@ -198,18 +198,20 @@ def reconcile_repeated(app: DataFrame, provider: DataFrame, wait_ms: int = 5_000
     rows = rows.withColumn("_copy", F.row_number().over(
         Window.partitionBy("order_id", "ts_ms", "side").orderBy("side")))
     order = ["ts_ms", "side", "_copy"]
-    back, parts = with_lookback(rows, "order_id", order, 1)
+    # One bucket column for all passes; its negation rises with the reverse order.
+    rows = add_order_bucket(rows, "ts_ms", name="_rb")
+    back, parts = with_lookback(rows, "order_id", order, 1, bucket="_rb")
     w = Window.partitionBy(*parts).orderBy(*order)
     back = drop_halo(back.withColumn("_pts", F.lag("ts_ms").over(w)).withColumn("_pside", F.lag("side").over(w)))
     linked = (F.col("_pts").isNotNull() & (F.col("_pts") + F.lit(wait_ms) >= F.col("ts_ms"))
               & (F.col("_pside") != F.col("side")) & (F.col("side") != _END))
     run_start = F.when(~linked, F.struct("ts_ms", "side", "_copy", F.col("side").alias("first_side")))
-    runs = running(back.withColumn("_linked", linked), "order_id", order, {"_run": ("max", run_start)})
+    runs = running(back.withColumn("_linked", linked), "order_id", order, {"_run": ("max", run_start)}, bucket="_rb")
     waiting = runs.withColumn("_waiting", F.col("side") == F.col("_run.first_side"))
     # Look ahead by looking back in reverse order.
     rev = (waiting.withColumn("_rts", -F.col("ts_ms")).withColumn("_rside", -F.col("side"))
-           .withColumn("_rcopy", -F.col("_copy")))
-    ahead, parts = with_lookback(rev, "order_id", ["_rts", "_rside", "_rcopy"], 1)
+           .withColumn("_rcopy", -F.col("_copy")).withColumn("_rrb", -F.col("_rb")))
+    ahead, parts = with_lookback(rev, "order_id", ["_rts", "_rside", "_rcopy"], 1, bucket="_rrb")
     wr = Window.partitionBy(*parts).orderBy("_rts", "_rside", "_rcopy")
     ahead = drop_halo(ahead.withColumn("_nts", F.lag("ts_ms").over(wr)).withColumn("_nside", F.lag("side").over(wr)))
     live = ahead.where(F.col("_waiting") & (F.col("side") != _END))

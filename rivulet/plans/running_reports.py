@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.ordered import drop_halo, prior_max, running, with_lookback
+from rivulet.operators.ordered import add_order_bucket, drop_halo, prior_max, running, with_lookback
 from rivulet.sources.tables import load
 
 
@@ -70,11 +70,12 @@ SELECT user_name, seq, count(*) OVER (PARTITION BY user_name ORDER BY seq ROWS U
 def running_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per user and step: total visits, visits of the current URL so far, the
     first URL and the current row's event time."""
-    r = running(_visits(spark, folder), "user_name", "seq", {
+    rows = add_order_bucket(_visits(spark, folder), "seq", name="_vb")
+    r = running(rows, "user_name", "seq", {
         "cnt": ("count", F.lit(1)),
         "_first": ("min", F.struct("seq", "url")),
-    })
-    r = running(r, ["user_name", "url"], "seq", {"_url_cnt": ("count", F.lit(1))})
+    }, bucket="_vb")
+    r = running(r, ["user_name", "url"], "seq", {"_url_cnt": ("count", F.lit(1))}, bucket="_vb")
     url_cnt = F.when(F.col("url").isNotNull(), F.col("_url_cnt"))
     return r.select("user_name", F.col("cnt").alias("step"), "seq", "cnt", url_cnt.alias("url_cnt"),
                     F.col("_first.url").alias("first_url"), F.col("ts_ms").alias("last_ts_ms"))
@@ -105,12 +106,13 @@ def leader_history(spark: SparkSession, folder: str) -> DataFrame:
     """
     deliveries = (load(spark, folder, "visits").groupBy("seq", "user_name")
                   .agg(F.count(F.lit(1)).alias("_m")))
-    d = running(deliveries, "user_name", "seq", {"_cu": ("sum", F.col("_m"))})
+    d = add_order_bucket(deliveries, "seq", name="_db")
+    d = running(d, "user_name", "seq", {"_cu": ("sum", F.col("_m"))}, bucket="_db")
     # Global step at each delivery, and the highest user count reached by
     # earlier deliveries (seq is unique per delivery here).
-    d = running(d, [], "seq", {"_gs": ("sum", F.col("_m")), "_lprev": ("prev_max", F.col("_cu"))})
+    d = running(d, [], "seq", {"_gs": ("sum", F.col("_m")), "_lprev": ("prev_max", F.col("_cu"))}, bucket="_db")
     takes = F.col("_lprev").isNull() | (F.col("_cu") >= F.col("_lprev"))
-    d = prior_max(d, "seq", F.when(takes, F.struct("seq", "user_name")), out="_lead_before")
+    d = prior_max(d, "seq", F.when(takes, F.struct("seq", "user_name")), out="_lead_before", bucket="_db")
     steps = d.withColumn("_i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_m") - 1)))
     c = F.col("_cu") - F.col("_m") + 1 + F.col("_i")
     takes_i = F.col("_lprev").isNull() | (c >= F.col("_lprev"))
@@ -156,8 +158,9 @@ FROM visits WINDOW w AS (PARTITION BY user_name ORDER BY ts_ms, seq ROWS BETWEEN
 
 def sliding_count_window(spark: SparkSession, folder: str, size: int = 10, slide: int = 2) -> DataFrame:
     """On every ``slide``-th row of a user, summarise the user's last ``size`` rows."""
-    stepped = running(_visits(spark, folder), "user_name", "seq", {"step": ("count", F.lit(1))})
-    rows, parts = with_lookback(stepped, "user_name", "seq", size - 1)
+    rows = add_order_bucket(_visits(spark, folder), "seq", name="_vb")
+    stepped = running(rows, "user_name", "seq", {"step": ("count", F.lit(1))}, bucket="_vb")
+    rows, parts = with_lookback(stepped, "user_name", "seq", size - 1, bucket="_vb")
     w = Window.partitionBy(*parts).orderBy("seq", "step").rowsBetween(-(size - 1), 0)
     out = drop_halo(rows.withColumn("max_ts_ms", F.max("ts_ms").over(w)))
     return (out.where(F.col("step") % slide == 0)
