@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job assumes. Adaptive execution re-plans joins and
 #: coalesces or splits shuffle partitions at run time from real sizes.
@@ -68,3 +68,14 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of one job below the checkpoint root."""
     return f"{checkpoint_root(spark)}/rivulet/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    Later steps then read a table every executor reaches, instead of repeating
+    the work above it or depending on files of an executor that may be lost.
+    """
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
