@@ -26,6 +26,9 @@ BUCKET = "_obucket"
 #: small enough that one bucket of one key fits a task comfortably.
 ROWS_PER_BUCKET = 1_000_000
 
+#: Quantiles that order buckets are laid out by, as a power of two.
+QUANTILE_BITS = 9
+
 _ROW_FRAMES = {"count", "sum", "max", "min", "prev_max"}
 
 
@@ -59,21 +62,31 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 def add_order_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET,
                      name: str = BUCKET, min_buckets: int | None = None) -> DataFrame:
     """Add a bucket number that rises with ``order_col``: about
-    ``rows_per_bucket`` rows per bucket when order values are spread evenly,
-    and at least ``min_buckets`` buckets (default: the session's default
-    parallelism) so that small inputs still use every core.
-
-    The bucket width comes from one scalar subquery (range / wanted buckets),
-    so the plan stays lazy and no rows pass through the driver. Bucket labels
-    are ``floor(order / width)``: they need not start at 0, only rise with
-    the order column.
+    ``rows_per_bucket`` rows per bucket however unevenly order values are
+    spread, and at least ``min_buckets`` buckets (default: the session's
+    default parallelism) so that small inputs still use every core.
+
+    One scalar subquery takes the row count and ``2 ** QUANTILE_BITS`` evenly
+    spaced quantiles. A row's place among them, refined linearly between two
+    neighbours, is its share of the rows before it, so an outlier or a burst
+    doesn't widen the other buckets. The plan stays lazy and no rows pass
+    through the driver. Equal order values share a bucket.
     """
     if min_buckets is None:
         min_buckets = df.sparkSession.sparkContext.defaultParallelism
-    span = F.max(order_col).cast("double") - F.min(order_col).cast("double") + F.lit(1.0)
-    buckets = F.greatest(F.lit(max(1, int(min_buckets))), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_bucket)))
-    width = df.select((span / buckets).alias("w")).scalar()
-    return df.withColumn(name, F.floor(F.col(order_col).cast("double") / width).cast("long"))
+    parts = 1 << QUANTILE_BITS
+    bounds = F.percentile_approx(order_col, [i / parts for i in range(parts + 1)], 20 * parts)
+    spread = df.select(F.struct(bounds.alias("bounds"), F.count(F.lit(1)).alias("rows"))).scalar()
+    value, bound = F.col(order_col), lambda i: F.element_at(spread["bounds"], (i + 1).cast("int"))
+    # Binary search for the last quantile at or below the value, one column per step.
+    placed = df.withColumn("_ob_i", F.lit(0))
+    for step in [1 << i for i in reversed(range(QUANTILE_BITS))]:
+        at = F.col("_ob_i")
+        placed = placed.withColumn("_ob_i", F.when(value >= bound(at + step), at + step).otherwise(at))
+    low, high = bound(F.col("_ob_i")), bound(F.col("_ob_i") + 1)
+    between = F.least(F.greatest((value - low) / F.greatest(high - low, F.lit(1)), F.lit(0.0)), F.lit(1.0))
+    buckets = F.greatest(F.lit(max(1, int(min_buckets))), F.ceil(spread["rows"] / F.lit(rows_per_bucket)))
+    return placed.withColumn(name, F.floor((F.col("_ob_i") + between) * buckets / parts).cast("long")).drop("_ob_i")
 
 
 def _bucketed(df: DataFrame, order_col: str, rows_per_bucket: int, bucket: str | None) -> DataFrame:

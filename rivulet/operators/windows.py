@@ -71,8 +71,9 @@ def accepted(end_col: str, delay_ms: int, progress_col: str = "_progress") -> Co
 def windowed_rows(df: DataFrame, size_ms: int, slide_ms: int | None = None, delay_ms: int | None = None,
                   offset_ms: int = 0, seq_col: str = "seq", ts_col: str = "ts_ms") -> DataFrame:
     """Rows in their windows (``_ws``, ``_we``), keeping only (row, window)
-    pairs that arrived before the window closed when ``delay_ms`` is given."""
-    if delay_ms is not None:
+    pairs that arrived before the window closed when ``delay_ms`` is given.
+    Progress that :func:`with_progress` added before is used as it is."""
+    if delay_ms is not None and "_progress" not in df.columns:
         df = with_progress(df, seq_col, ts_col)
     rows = assign_windows(df, ts_col, size_ms, slide_ms, offset_ms)
     if delay_ms is not None:

@@ -102,7 +102,7 @@ FROM log_records WHERE topic = 'web-clicks' AND "offset" >= 60
 
 
 def log_replay_time(spark: SparkSession, folder: str, topic: str = "web-clicks",
-                    instant: str = "2026-05-05 00:00:00") -> DataFrame:
+                    instant: str = "2026-05-05 00:00:00+00:00") -> DataFrame:
     """Each partition of a topic from its first offset at or after ``instant``
     (UTC), then every later record whatever its timestamp."""
     return L.replay_from_time(_log(spark, folder), topic, instant)

@@ -49,11 +49,11 @@ UNION ALL SELECT seq, 3, CAST(ts_ms AS VARCHAR) FROM visits
 def conditional_emit(spark: SparkSession, folder: str, one_row_user: str = PROBE_USER,
                      two_row_user: str | None = None) -> DataFrame:
     """Zero, one or two text rows per click depending on its user: the first
-    user gives ``<user> clicks <url>``, the second gives user then URL."""
+    user gives ``<user> clicks <url>`` (``null`` for no URL), the second gives user then URL."""
     visits = _visits(spark, folder)
     u2 = F.lit(two_row_user) if two_row_user is not None else first_other_user(visits, one_row_user)
     rows = (F.when(F.col("user_name") == F.lit(one_row_user),
-                   F.array(F.concat(F.col("user_name"), F.lit(" clicks "), F.col("url"))))
+                   F.array(F.concat(F.col("user_name"), F.lit(" clicks "), F.coalesce("url", F.lit("null")))))
             .when(F.col("user_name") == u2, F.array(F.col("user_name"), F.col("url")))
             .otherwise(F.array().cast("array<string>")))
     return (visits.select("seq", F.posexplode(rows).alias("_p", "text"))
@@ -62,7 +62,7 @@ def conditional_emit(spark: SparkSession, folder: str, one_row_user: str = PROBE
 
 CONDITIONAL_EMIT_SQL = """
 WITH u2 AS (SELECT arg_min(user_name, seq) AS u FROM visits WHERE user_name <> 'uptime_probe')
-SELECT seq, 1 AS pos, user_name || ' clicks ' || url AS text FROM visits WHERE user_name = 'uptime_probe'
+SELECT seq, 1 AS pos, user_name || ' clicks ' || coalesce(url, 'null') AS text FROM visits WHERE user_name = 'uptime_probe'
 UNION ALL SELECT seq, 1, user_name FROM visits, u2 WHERE user_name = u2.u
 UNION ALL SELECT seq, 2, url FROM visits, u2 WHERE user_name = u2.u
 """

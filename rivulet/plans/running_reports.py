@@ -75,7 +75,7 @@ def running_profile(spark: SparkSession, folder: str) -> DataFrame:
         "cnt": ("count", F.lit(1)),
         "_first": ("min", F.struct("seq", "url")),
     }, bucket="_vb")
-    r = running(r, ["user_name", "url"], "seq", {"_url_cnt": ("count", F.lit(1))}, bucket="_vb")
+    r = running(r, ["user_name", "url"], ["seq", "cnt"], {"_url_cnt": ("count", F.lit(1))}, bucket="_vb")
     url_cnt = F.when(F.col("url").isNotNull(), F.col("_url_cnt"))
     return r.select("user_name", F.col("cnt").alias("step"), "seq", "cnt", url_cnt.alias("url_cnt"),
                     F.col("_first.url").alias("first_url"), F.col("ts_ms").alias("last_ts_ms"))

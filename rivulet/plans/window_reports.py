@@ -26,16 +26,22 @@ def _clicks_with_url(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "visits").where(F.col("url").isNotNull()).select("seq", "url", "ts_ms")
 
 
+def _clicks_with_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks with a URL and the progress of event time before them. Clicks
+    without one are not counted, but do advance it."""
+    return W.with_progress(load(spark, folder, "visits").select("seq", "url", "ts_ms")).where(F.col("url").isNotNull())
+
+
 def hop_top_urls(spark: SparkSession, folder: str, size_ms: int = 10_000, slide_ms: int = 5_000,
                  delay_ms: int = 2_000, n: int = 2) -> DataFrame:
     """The ``n`` most viewed URLs in every sliding window, ties by URL."""
-    counts = W.window_counts(_clicks_with_url(spark, folder), ["url"], size_ms, slide_ms, delay_ms)
+    counts = W.window_counts(_clicks_with_progress(spark, folder), ["url"], size_ms, slide_ms, delay_ms)
     ranked = W.top_n(counts, ["window_start"], [F.desc("cnt"), F.asc("url")], n)
     return ranked.select("window_start", "window_end", "url", "cnt", "rn")
 
 
 HOP_TOP_URLS_SQL = f"""
-WITH p AS (SELECT url, ts_ms, {_PROGRESS} AS m FROM visits WHERE url IS NOT NULL),
+WITH p AS (SELECT url, ts_ms, {_PROGRESS} AS m FROM visits QUALIFY url IS NOT NULL),
 w AS (SELECT url, ts_ms, m, ts_ms - (ts_ms % 5000 + 5000) % 5000 - i * 5000 AS ws FROM p, range(2) t(i)),
 c AS (SELECT ws, url, count(*) AS cnt FROM w
       WHERE ws + 10000 > ts_ms AND (m IS NULL OR ws + 10000 > m - 2000) GROUP BY ws, url),
@@ -47,12 +53,12 @@ FROM r WHERE rn <= 2
 
 def url_view_counts(spark: SparkSession, folder: str, size_ms: int = 10_000, delay_ms: int = 2_000) -> DataFrame:
     """Views per URL per tumbling window."""
-    counts = W.window_counts(_clicks_with_url(spark, folder), ["url"], size_ms, None, delay_ms)
+    counts = W.window_counts(_clicks_with_progress(spark, folder), ["url"], size_ms, None, delay_ms)
     return counts.select("url", "cnt", "window_start", "window_end")
 
 
 URL_VIEW_COUNTS_SQL = f"""
-WITH p AS (SELECT url, ts_ms, {_PROGRESS} AS m FROM visits WHERE url IS NOT NULL),
+WITH p AS (SELECT url, ts_ms, {_PROGRESS} AS m FROM visits QUALIFY url IS NOT NULL),
 w AS (SELECT url, m, ts_ms - (ts_ms % 10000 + 10000) % 10000 AS ws FROM p)
 SELECT url, count(*) AS cnt, epoch_ms(ws) AS window_start, epoch_ms(ws + 10000) AS window_end
 FROM w WHERE m IS NULL OR ws + 10000 > m - 2000 GROUP BY url, ws
@@ -129,7 +135,7 @@ def window_avg_time(spark: SparkSession, folder: str, size_ms: int = 10_000, del
     rows = _uv_rows(spark, folder, size_ms, None, delay_ms)
     agg = rows.groupBy("user_name", "_ws", "_we").agg(
         F.count(F.lit(1)).alias("cnt"), F.sum(F.col("ts_ms").cast("decimal(38,0)")).alias("_sum"))
-    avg = F.floor(F.col("_sum") / F.col("cnt")).cast("long")
+    avg = F.expr("_sum div cnt").cast("long")
     return agg.select("user_name", *W.window_bounds(), "cnt", avg.alias("avg_ts_ms"))
 
 
@@ -151,7 +157,7 @@ def early_fire_counts(spark: SparkSession, folder: str, size_ms: int = 10_000, t
     (url, window) and each count is expanded over its run of ticks up to the
     next change or the window end.
     """
-    rows = W.windowed_rows(_clicks_with_url(spark, folder), size_ms, None, delay_ms)
+    rows = W.windowed_rows(_clicks_with_progress(spark, folder), size_ms, None, delay_ms)
     fire = rows.withColumn("_fire", W.floor_to("ts_ms", tick_ms) + F.lit(tick_ms))
     per_tick = fire.groupBy("url", "_ws", "_we", "_fire").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("url", "_ws").orderBy("_fire")
@@ -164,7 +170,7 @@ def early_fire_counts(spark: SparkSession, folder: str, size_ms: int = 10_000, t
 
 
 EARLY_FIRE_COUNTS_SQL = f"""
-WITH p AS (SELECT url, ts_ms, {_PROGRESS} AS m FROM visits WHERE url IS NOT NULL),
+WITH p AS (SELECT url, ts_ms, {_PROGRESS} AS m FROM visits QUALIFY url IS NOT NULL),
 w AS (SELECT url, ts_ms, ts_ms - (ts_ms % 10000 + 10000) % 10000 AS ws FROM p
       WHERE m IS NULL OR ts_ms - (ts_ms % 10000 + 10000) % 10000 + 10000 > m - 2000),
 f AS (SELECT DISTINCT url, ws, ws + 1000 * k AS fire FROM w, range(1, 11) t(k))
@@ -179,7 +185,7 @@ def late_data_routing(spark: SparkSession, folder: str, size_ms: int = 10_000, d
                       lateness_ms: int = 60_000) -> DataFrame:
     """URL counts per window where rows up to ``lateness_ms`` late still count
     and later rows are counted apart as ``too_late``."""
-    rows = W.with_progress(_clicks_with_url(spark, folder))
+    rows = _clicks_with_progress(spark, folder)
     rows = W.assign_windows(rows, "ts_ms", size_ms)
     too_late = F.col("_progress").isNotNull() & (F.col("_we") + F.lit(lateness_ms) <= F.col("_progress") - F.lit(delay_ms))
     agg = rows.groupBy("url", "_ws", "_we").agg(
@@ -189,7 +195,7 @@ def late_data_routing(spark: SparkSession, folder: str, size_ms: int = 10_000, d
 
 
 LATE_DATA_ROUTING_SQL = f"""
-WITH p AS (SELECT url, ts_ms, {_PROGRESS} AS m FROM visits WHERE url IS NOT NULL),
+WITH p AS (SELECT url, ts_ms, {_PROGRESS} AS m FROM visits QUALIFY url IS NOT NULL),
 w AS (SELECT url, m, ts_ms - (ts_ms % 10000 + 10000) % 10000 AS ws FROM p)
 SELECT url, epoch_ms(ws) AS window_start, epoch_ms(ws + 10000) AS window_end,
        count(*) FILTER (WHERE NOT (m IS NOT NULL AND ws + 10000 + 60000 <= m - 2000)) AS cnt,
@@ -201,7 +207,7 @@ FROM w GROUP BY url, ws
 def late_rows(spark: SparkSession, folder: str, size_ms: int = 10_000, delay_ms: int = 2_000,
               lateness_ms: int = 60_000) -> DataFrame:
     """The separate output of :func:`late_data_routing`: the too-late rows themselves."""
-    rows = W.assign_windows(W.with_progress(_clicks_with_url(spark, folder)), "ts_ms", size_ms)
+    rows = W.assign_windows(_clicks_with_progress(spark, folder), "ts_ms", size_ms)
     too_late = F.col("_progress").isNotNull() & (F.col("_we") + F.lit(lateness_ms) <= F.col("_progress") - F.lit(delay_ms))
     return rows.where(too_late).select("seq", "url", "ts_ms", *W.window_bounds())
 

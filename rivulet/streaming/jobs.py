@@ -35,6 +35,12 @@ def read_output(spark: SparkSession, path: str, schema: str | None = None) -> Da
     return reader.parquet(path).drop("batch_id")
 
 
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The output of the last micro-batch, for queries that report everything anew each time."""
+    rows = spark.read.parquet(path)
+    return rows.where(F.col("batch_id") == rows.select(F.max("batch_id")).scalar()).drop("batch_id")
+
+
 def _per_batch_writer(path: str, transform: Callable[[DataFrame], DataFrame]):
     def write(batch_df: DataFrame, batch_id: int) -> None:
         transform(batch_df).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
@@ -57,6 +63,29 @@ def with_event_time(clicks: DataFrame, delay: str, ts_col: str = "ts_ms") -> Dat
     return clicks.withColumn("ts", F.timestamp_millis(F.col(ts_col))).withWatermark("ts", delay)
 
 
+def once(rows: DataFrame, keys: list[str], horizon: str | None, ts_col: str = "ts_ms") -> DataFrame:
+    """Keep one of the rows that are equal in ``keys``.
+
+    Without a ``horizon`` every key is remembered, and no row is lost however
+    late it comes. With one, keys are forgotten after that much event time, and
+    rows that come later than that are dropped.
+    """
+    if horizon is None:
+        return rows.dropDuplicates(keys)
+    timed = rows.withColumn("_once_ts", F.timestamp_millis(ts_col) if ts_col == "ts_ms" else F.col(ts_col))
+    return timed.withWatermark("_once_ts", horizon).dropDuplicatesWithinWatermark(keys).drop("_once_ts")
+
+
+def rank_windows(n: int) -> Callable[[DataFrame], DataFrame]:
+    """The ``n`` most viewed URLs of each window, from counts per window and URL."""
+    def rank(batch: DataFrame) -> DataFrame:
+        w = Window.partitionBy("window_start").orderBy(F.desc("cnt"), F.asc("url"))
+        flat = batch.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                            "url", "cnt")
+        return flat.withColumn("rn", F.row_number().over(w).cast("int")).where(F.col("rn") <= n)
+    return rank
+
+
 def start_top_urls(clicks: DataFrame, path: str, checkpoint: str, size: str = "10 seconds",
                    slide: str = "5 seconds", delay: str = "2 seconds", n: int = 2,
                    available_now: bool = True) -> StreamingQuery:
@@ -65,14 +94,7 @@ def start_top_urls(clicks: DataFrame, path: str, checkpoint: str, size: str = "1
     closed windows are ranked with a per-window group limit."""
     counts = (with_event_time(clicks.where(F.col("url").isNotNull()), delay)
               .groupBy(F.window("ts", size, slide), "url").agg(F.count(F.lit(1)).alias("cnt")))
-
-    def rank(batch: DataFrame) -> DataFrame:
-        w = Window.partitionBy("window_start").orderBy(F.desc("cnt"), F.asc("url"))
-        flat = batch.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                            "url", "cnt")
-        return flat.withColumn("rn", F.row_number().over(w).cast("int")).where(F.col("rn") <= n)
-
-    return _start(counts, path, checkpoint, rank, available_now=available_now)
+    return _start(counts, path, checkpoint, rank_windows(n), available_now=available_now)
 
 
 def start_url_view_counts(clicks: DataFrame, path: str, checkpoint: str, size: str = "10 seconds",
@@ -91,18 +113,16 @@ def start_window_uv(clicks: DataFrame, path: str, checkpoint: str, size: str = "
     chained into a per-window count, both closed by the watermark."""
     per_user = (with_event_time(clicks, delay).groupBy(F.window("ts", size).alias("w"), "user_name")
                 .agg(F.count(F.lit(1)).alias("pv")))
-    uv = per_user.withWatermark("w", delay).groupBy("w").agg(F.count(F.lit(1)).alias("uv"))
+    uv = per_user.groupBy("w").agg(F.count(F.lit(1)).alias("uv"))
     return _start(uv, path, checkpoint, lambda b: b.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "uv"),
         available_now=available_now)
 
 
-def start_dedup(clicks: DataFrame, path: str, checkpoint: str, horizon: str = "1 hour",
+def start_dedup(clicks: DataFrame, path: str, checkpoint: str, horizon: str | None = None,
                 available_now: bool = True) -> StreamingQuery:
-    """Drop re-delivered copies (equal ``seq``) that arrive within ``horizon``
-    of event time of each other; state older than that is released."""
-    unique = with_event_time(clicks, horizon).dropDuplicatesWithinWatermark(["seq"]).drop("ts")
-    return _start(unique, path, checkpoint, lambda b: b, available_now=available_now)
+    """Drop re-delivered copies (equal ``seq``); see :func:`once` for ``horizon``."""
+    return _start(once(clicks, ["seq"], horizon), path, checkpoint, lambda b: b, available_now=available_now)
 
 
 def start_global_top_users(clicks: DataFrame, path: str, checkpoint: str, n: int = 2,
@@ -141,13 +161,12 @@ def start_payment_reconcile(app: DataFrame, provider: DataFrame, path: str, chec
 
 
 def start_click_log_ingest(log: DataFrame, path: str, quarantine_path: str, checkpoint: str,
-                           topics=("web-clicks", "app-clicks"), horizon: str = "1 day",
+                           topics=("web-clicks", "app-clicks"), horizon: str | None = None,
                            available_now: bool = True) -> StreamingQuery:
     """Parse click lines from the log as they arrive. Copies of a record
-    (same topic, partition, offset) within ``horizon`` count once; parsed
+    (same topic, partition, offset) count once (see :func:`once`); parsed
     clicks and quarantined records go to their own folders per micro-batch."""
-    records = (log.where(F.col("topic").isin(list(topics))).withWatermark("timestamp", horizon)
-               .dropDuplicatesWithinWatermark(RECORD_KEY))
+    records = once(log.where(F.col("topic").isin(list(topics))), RECORD_KEY, horizon, "timestamp")
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
         clicks, rejects = parse_clicks(batch_df, "value", keep=["topic", "partition", "offset"])
@@ -215,16 +234,15 @@ FOLLOWUP_SCHEMA = "kind string, user_name string, ts_ms long"
 def _event_time_followups(delay_ms: int):
     def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pending = set(state.get[0]) if state.exists else set()
-        if state.hasTimedOut:
-            mark = state.getCurrentWatermarkMs()
-            due = sorted(t for t in pending if t <= mark)
-            pending -= set(due)
-            if due:
-                yield pd.DataFrame({"kind": "followup", "user_name": key[0], "ts_ms": due})
-        else:
-            rows = pd.concat(list(batches), ignore_index=True)
-            pending |= set((rows["ts_ms"] + delay_ms).tolist())
-            yield pd.DataFrame({"kind": "arrival", "user_name": key[0], "ts_ms": rows["ts_ms"].to_numpy()})
+        if not state.hasTimedOut:
+            for rows in batches:
+                pending |= set((rows["ts_ms"] + delay_ms).tolist())
+        # Times the watermark has passed can have no timer: they are due now.
+        mark = state.getCurrentWatermarkMs()
+        due = sorted(t for t in pending if t <= mark)
+        pending -= set(due)
+        if due:
+            yield pd.DataFrame({"kind": "followup", "user_name": key[0], "ts_ms": due})
         if pending:
             state.update((sorted(pending),))
             state.setTimeoutTimestamp(min(pending))
@@ -237,12 +255,14 @@ def start_event_time_followup(clicks: DataFrame, path: str, checkpoint: str, del
                               disorder: str = "2 seconds", available_now: bool = True) -> StreamingQuery:
     """For each click an ``arrival`` row, and one ``followup`` row per distinct
     (user, time + ``delay_ms``) fired by an event-time timer once the
-    watermark passes it; all due follow-ups of a user fire together."""
+    watermark passes it; all due follow-ups of a user fire together. A click
+    later than ``disorder`` has its arrival row, but no follow-up."""
     timed = with_event_time(clicks, disorder).select("user_name", "ts_ms", "ts")
-    out = timed.groupBy("user_name").applyInPandasWithState(
+    followups = timed.groupBy("user_name").applyInPandasWithState(
         _event_time_followups(delay_ms), FOLLOWUP_SCHEMA, "pending array<long>", "append",
         GroupStateTimeout.EventTimeTimeout)
-    return _start(out, path, checkpoint, lambda b: b, available_now=available_now)
+    arrivals = clicks.select(F.lit("arrival").alias("kind"), "user_name", "ts_ms")
+    return _start(arrivals.union(followups), path, checkpoint, lambda b: b, available_now=available_now)
 
 
 PROCESSING_FOLLOWUP_SCHEMA = "kind string, user_name string, seq long, at_ms long"
@@ -313,27 +333,26 @@ def synthetic_click_stream(spark: SparkSession, users: DataFrame, urls: DataFram
     return out.select("id", "user_name", "url", (F.lit(t0_ms) + F.col("id") * F.lit(step_ms)).alias("ts_ms"))
 
 
-def parsed_click_stream(log: DataFrame, topics=("web-clicks", "app-clicks"), delay: str = "2 seconds") -> DataFrame:
-    """Clicks parsed from a log stream with event time ``ts`` and tolerated
-    disorder ``delay``; copies of a record (same topic, partition, offset)
-    carry the same event time and count once. Unparsable records are left
-    out (the ingest job keeps them in its quarantine)."""
-    clicks, _ = parse_clicks(log.where(F.col("topic").isin(list(topics))), "value",
-                             keep=["topic", "partition", "offset"])
-    return with_event_time(clicks, delay).dropDuplicatesWithinWatermark(RECORD_KEY)
-
-
-def start_live_top_urls_from_log(log: DataFrame, path: str, checkpoint: str, delay: str = "2 seconds",
+def start_live_top_urls_from_log(log: DataFrame, path: str, checkpoint: str, topics=("web-clicks", "app-clicks"),
+                                 size: str = "10 seconds", slide: str = "5 seconds", n: int = 2,
                                  available_now: bool = True) -> StreamingQuery:
-    """End to end: parse click lines from the log stream and report the top 2
-    URLs per 10 s window sliding by 5 s."""
-    return start_top_urls(parsed_click_stream(log, delay=delay), path, checkpoint, delay=delay,
-                          available_now=available_now)
+    """End to end: parse click lines from the log stream and report the top
+    ``n`` URLs per sliding window.
+
+    Every parsed record counts however late it comes, so windows stay open:
+    each micro-batch writes the ranking of all windows so far, and the latest
+    one holds (see :func:`read_latest`). Unparsable records are left out here;
+    the ingest job keeps them in its quarantine.
+    """
+    records = once(log.where(F.col("topic").isin(list(topics))), RECORD_KEY, None)
+    clicks, _ = parse_clicks(records, "value", keep=["topic", "partition", "offset"])
+    counts = clicks.groupBy(F.window(F.timestamp_millis("ts_ms"), size, slide), "url").agg(F.count(F.lit(1)).alias("cnt"))
+    return _start(counts, path, checkpoint, rank_windows(n), mode="complete", available_now=available_now)
 
 
 def start_click_log_relay(log: DataFrame, source_topic: str, checkpoint: str, path: str | None = None,
                           bootstrap_servers: str | None = None, target_topic: str | None = None,
-                          horizon: str = "1 day", available_now: bool = True) -> StreamingQuery:
+                          horizon: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Relay click records of ``source_topic`` re-rendered as ``user, url, ts``.
 
     With ``bootstrap_servers`` and ``target_topic`` the messages go to that
@@ -343,8 +362,7 @@ def start_click_log_relay(log: DataFrame, source_topic: str, checkpoint: str, pa
     """
     from rivulet.functions.parse import render_click
 
-    records = (log.where(F.col("topic") == source_topic).withWatermark("timestamp", horizon)
-               .dropDuplicatesWithinWatermark(RECORD_KEY))
+    records = once(log.where(F.col("topic") == source_topic), RECORD_KEY, horizon, "timestamp")
     clicks, _ = parse_clicks(records, "value", keep=["partition", "offset", "key"])
     messages = clicks.select(F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), "key",
                              render_click().alias("value"))
@@ -436,14 +454,13 @@ def _failed_runs(run: int):
     return detect
 
 
-def start_login_fail_detect(logins: DataFrame, path: str, checkpoint: str, horizon: str = "1 hour",
+def start_login_fail_detect(logins: DataFrame, path: str, checkpoint: str, horizon: str | None = None,
                             available_now: bool = True) -> StreamingQuery:
     """Three adjacent failed logins per user, each match emitted once. The
     current run of failures (its last two attempts) is kept per user, so a
     run continues across micro-batches and restarts. Repeated deliveries
-    within ``horizon`` count once."""
-    unique = (with_event_time(logins, horizon).dropDuplicatesWithinWatermark(["seq"])
-              .select("user_name", "seq", "event_type", "ts_ms"))
+    count once (see :func:`once`)."""
+    unique = once(logins, ["seq"], horizon).select("user_name", "seq", "event_type", "ts_ms")
     out = unique.groupBy("user_name").applyInPandasWithState(
         _failed_runs(3), LOGIN_MATCH_SCHEMA, "seqs array<long>, times array<long>", "append",
         GroupStateTimeout.NoTimeout)
@@ -463,7 +480,7 @@ def _previous_action(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
 
 
 def start_behavior_rule_match(actions: DataFrame, rules_path: str, path: str, checkpoint: str,
-                              horizon: str = "1 hour", available_now: bool = True) -> StreamingQuery:
+                              horizon: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Alerts for two-step behaviour rules over an action stream.
 
     Each user's previous action is kept in state across micro-batches. The
@@ -473,8 +490,7 @@ def start_behavior_rule_match(actions: DataFrame, rules_path: str, path: str, ch
     """
     from rivulet.operators.joins import as_of_lookup
 
-    unique = (with_event_time(actions, horizon).dropDuplicatesWithinWatermark(["seq"])
-              .select("user_name", "seq", "action", "ts_ms"))
+    unique = once(actions, ["seq"], horizon).select("user_name", "seq", "action", "ts_ms")
     paired = unique.groupBy("user_name").applyInPandasWithState(
         _previous_action, PREVIOUS_ACTION_SCHEMA, "last_action string", "append", GroupStateTimeout.NoTimeout)
 

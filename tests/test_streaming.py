@@ -230,24 +230,56 @@ def test_click_log_relay_stream(spark, src):
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
 
 
-def test_live_top_urls_from_log_stream(spark, src):
+def _in_four_batches(spark, frame: pd.DataFrame, start) -> str:
+    """Stream ``frame`` as it stands in four micro-batches with a restart after two; returns the output folder."""
     d = tempfile.mkdtemp(prefix="rivulet-stream-")
-    # One micro-batch holds every record, so none is late; a far-future record closes the windows.
-    log = pd.read_parquet(f"{src}/log_records.parquet")
-    far = log.iloc[:1].assign(topic="web-clicks", partition=9, offset=0, key=None,
-                              value=f"~sentinel, ./sentinel, {int(log.timestamp.max().timestamp() * 1000) + 10 ** 9}",
-                              timestamp=log.timestamp.max() + pd.Timedelta(days=30)).astype(log.dtypes.to_dict())
     os.makedirs(f"{d}/in")
-    log.to_parquet(f"{d}/in/part-0.parquet")
-    far.to_parquet(f"{d}/in/part-1.parquet")
-    stream = spark.readStream.schema(spark.read.parquet(f"{src}/log_records.parquet").schema) \
-        .option("maxFilesPerTrigger", 1).parquet(f"{d}/in")
-    S.start_live_top_urls_from_log(stream, f"{d}/out", f"{d}/ck").awaitTermination()
-    got = S.read_output(spark, f"{d}/out").where("url != './sentinel'")
+    schema, quarter = None, -(-len(frame) // 4)
+    for i in range(4):
+        frame.iloc[i * quarter : (i + 1) * quarter].to_parquet(f"{d}/in/part-{i}.parquet")
+        schema = schema or spark.read.parquet(f"{d}/in/part-0.parquet").schema
+        if i % 2:
+            stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{d}/in")
+            start(stream, f"{d}/out", f"{d}/ck").awaitTermination()
+    return f"{d}/out"
+
+
+def test_live_top_urls_from_log_stream(spark, src):
+    log = pd.read_parquet(f"{src}/log_records.parquet")
+    got = S.read_latest(spark, _in_four_batches(spark, log, S.start_live_top_urls_from_log))
     want = L.live_top_urls_from_log(spark, src)
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
 
 
+def test_dedup_keeps_very_late_clicks(spark):
+    # Made-up clicks: the third comes two hours late, the last is a copy.
+    clicks = pd.DataFrame({"seq": [1, 2, 3, 1], "user_name": "u", "url": "./a", "ts_ms": [9_000_000, 9_100_000, 1_000_000, 9_000_000]})
+    got = S.read_output(spark, _in_four_batches(spark, clicks, S.start_dedup))
+    assert sorted(r.seq for r in got.collect()) == [1, 2, 3]
+
+
+def test_window_uv_stream(spark, src):
+    v = pd.read_parquet(f"{src}/visits.parquet").sort_values("seq").reset_index(drop=True)
+    end = pd.DataFrame({"seq": [10**9], "user_name": ["~end"], "url": [None], "ts_ms": [v.ts_ms.max() + 10**9]})
+    v = pd.concat([v, end], ignore_index=True)
+    late = lambda c, p, k: S.start_window_uv(c, p, k, delay="2 hours")
+    got = S.read_output(spark, _in_four_batches(spark, v, late))
+    w = (v.ts_ms // 10_000)[:-1]
+    assert {(int(r.window_start.timestamp()) // 10, r.uv) for r in got.collect()} == \
+        set(v[:-1].groupby(w).user_name.nunique().items())
+
+
+def test_event_time_followup_in_arrival_order(spark, src):
+    from rivulet.plans.click_reports import event_time_followup
+
+    v = pd.read_parquet(f"{src}/visits.parquet").sort_values("seq").reset_index(drop=True)
+    end = pd.DataFrame({"seq": [10**9], "user_name": ["~end"], "url": [None], "ts_ms": [v.ts_ms.max() + 10**9]})
+    late = lambda c, p, k: S.start_event_time_followup(c, p, k, disorder="2 hours")
+    got = S.read_output(spark, _in_four_batches(spark, pd.concat([v, end], ignore_index=True), late)).where("user_name != '~end'")
+    want = event_time_followup(spark, src)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+
+
 def _sorted_parts(src, table, order):
     frame = pd.read_parquet(f"{src}/{table}.parquet").sort_values(order).reset_index(drop=True)
     return frame, len(frame) // 2
