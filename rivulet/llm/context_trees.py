@@ -33,6 +33,9 @@ END = b"\n"
 #: Entries of the tables that every task gets: 24 MB of runs and about 10 MB of words.
 FREQUENT_RUNS, FREQUENT_WORDS = 2_000_000, 400_000
 
+#: A task merges its counts of runs when it holds so many, and later twice as many as different ones.
+MERGED_RUNS = 1_500_000
+
 
 def byte_runs(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """The run at each byte of the texts, and the number of bytes per text.
@@ -72,7 +75,7 @@ def count_text(docs: DataFrame) -> DataFrame:
 
     def run(batches):
         found: Counter = Counter()
-        keys, counts, size = [], [], 0
+        keys, counts, size, most = [], [], 0, MERGED_RUNS
         for rows, texts in text_blocks(batches):
             training = np.array(rows.column("training").to_pylist(), bool)
             split = [words(t) for t in texts]
@@ -87,9 +90,9 @@ def count_text(docs: DataFrame) -> DataFrame:
                 keys.append(key)
                 counts.append(count * weight)
                 size += len(key)
-            if size > 4_000_000:
+            if size > most:
                 key, count = added(keys, counts)
-                keys, counts, size = [key], [count], 0
+                keys, counts, size, most = [key], [count], len(key), max(MERGED_RUNS, 2 * len(key))
         if keys:
             key, count = added(keys, counts)
             for i in range(0, len(key), 100_000):
@@ -223,29 +226,29 @@ class Lookup:
     """Values by 64-bit key for whole arrays of keys: three hash tables, then a sorted rest."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self.shift = np.uint64(64 - max(4, int(len(keys)).bit_length() + 1))
         self.tables = []
         for salt in range(3):
-            slot = self.slots(keys, salt)
-            filled, first = np.unique(slot, return_index=True)
-            held, value = np.full(1 << 64 - int(self.shift), -1, np.int64), np.zeros(1 << 64 - int(self.shift), np.float32)
+            bits = max(4, len(keys).bit_length())
+            filled, first = np.unique(self.slots(keys, salt, bits), return_index=True)
+            held, value = np.full(1 << bits, -1, np.int64), np.zeros(1 << bits, np.float32)
             held[filled], value[filled] = keys[first], values[first]
-            self.tables.append((held, value))
+            self.tables.append((bits, held, value))
             rest = np.ones(len(keys), bool)
             rest[first] = False
             keys, values = keys[rest], values[rest]
         order = np.argsort(keys)
         self.rest, self.rest_values = np.append(keys[order], 2**62), np.append(values[order], 0)
 
-    def slots(self, keys: np.ndarray, salt: int) -> np.ndarray:
-        return (mixed(keys.view(np.uint64) + np.uint64(salt << 56)) >> self.shift).astype(np.int64)
+    @staticmethod
+    def slots(keys: np.ndarray, salt: int, bits: int) -> np.ndarray:
+        return (mixed(keys.view(np.uint64) + np.uint64(salt << 56)) >> np.uint64(64 - bits)).astype(np.int64)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The value of each key, and the places of keys without one."""
         out = np.zeros(len(keys))
         left = np.arange(len(keys))
-        for salt, (held, value) in enumerate(self.tables):
-            slot = self.slots(keys[left], salt)
+        for salt, (bits, held, value) in enumerate(self.tables):
+            slot = self.slots(keys[left], salt, bits)
             hit = held[slot] == keys[left]
             out[left[hit]] = value[slot[hit]]
             left = left[~hit]
