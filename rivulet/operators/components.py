@@ -36,12 +36,13 @@ def _round(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """The component of every node that has an edge to another one.
 
-    ``edges`` has two columns of integer node ids, in any direction, with
-    repeats and self-links; edges with a null end are ignored. Returns ``node``
-    and ``component``, the smallest node id it is connected to.
+    ``edges`` has two columns of node ids, integers or strings, in any direction,
+    with repeats and self-links; edges with a null end are ignored. Returns
+    ``node`` and ``component``, the smallest node id it is connected to.
     """
     a, b = edges.columns
-    pointed = edges.select(F.greatest(a, b).cast("long").alias("a"), F.least(a, b).cast("long").alias("b"),
+    kind = "string" if dict(edges.dtypes)[a] == "string" else "long"
+    pointed = edges.select(F.greatest(a, b).cast(kind).alias("a"), F.least(a, b).cast(kind).alias("b"),
                            (F.col(a).isNotNull() & F.col(b).isNotNull()).alias("whole"))
     now = staged(pointed.filter("whole and a > b").select("a", "b").distinct(), "edges")
     seen = None

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.ordered import running
@@ -47,30 +47,17 @@ def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_t
 
 
 def as_of_lookup(rows: DataFrame, ts_col: str, versions: DataFrame, from_col: str, rank_cols: Sequence[str],
-                 payload: Sequence[str], broadcast_limit: int = 1_000, prefix: str = "v_") -> DataFrame:
+                 payload: Sequence[str], prefix: str = "v_") -> DataFrame:
     """Attach to each row the version in force at its time: the one with the
     largest ``from_col <= ts``, ties to the largest ``rank_cols``.
 
-    Small version tables (at most ``broadcast_limit`` rows, counted first)
-    are given validity ranges and broadcast to every task; each row then
-    tests at most that many ranges. Larger ones are
-    merged into the rows' time order instead, and each row takes the latest
-    version before it with a running maximum, which needs no broadcast.
+    Versions are merged into the rows' time order, and each row takes the
+    latest one before it from a running maximum. Nothing is broadcast, so the
+    version table may grow with the rows.
     Adds ``prefix + c`` for ``from_col``, ``rank_cols`` and ``payload``.
     """
     cols = [from_col, *rank_cols, *payload]
     v = versions.select(*cols)
-    if v.count() <= broadcast_limit:
-        order = [F.col(from_col), *[F.col(c) for c in rank_cols]]
-        # Versions sharing a start: only the highest-ranked one is ever in force.
-        top = v.withColumn("_vr", F.row_number().over(
-            Window.partitionBy(from_col).orderBy(*[F.desc(c) for c in rank_cols]))).where("_vr = 1")
-        nxt = F.lead(from_col).over(Window.orderBy(*order))
-        ranged = top.withColumn("_vto", nxt).drop("_vr")
-        ranged = ranged.select(*[F.col(c).alias(prefix + c) for c in cols], "_vto")
-        cond = (F.col(ts_col) >= F.col(prefix + from_col)) & (
-            F.col("_vto").isNull() | (F.col(ts_col) < F.col("_vto")))
-        return rows.join(F.broadcast(ranged), cond, "left").drop("_vto")
     marked = rows.withColumn("_vk", F.lit(1)).unionByName(
         v.select(F.col(from_col).alias(ts_col), F.struct(*cols).alias("_ver"), F.lit(0).alias("_vk")),
         allowMissingColumns=True)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.parse import parse_clicks, render_click
 from rivulet.operators import windows as W
+from rivulet.operators.ordered import prior_max
 from rivulet.sources import log_archive as L
 from rivulet.sources.tables import load
 
@@ -187,3 +188,28 @@ SELECT 'visits' AS feed, user_name, url, ts_ms FROM visits
 UNION ALL
 SELECT 'log' AS feed, user_name, url, ts_ms FROM p WHERE topic IN ('web-clicks', 'app-clicks')
 """
+
+
+def log_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The offsets missing between neighbouring records of each partition, with
+    the times of the records around each gap.
+
+    A partition of the log can hold most of the table, so the record before
+    each one comes from a running maximum on ranges of offsets. Copies of a
+    record see the same one before them, and only gaps are made distinct.
+    """
+    log = _log(spark, folder).select("topic", "partition", "offset", "timestamp")
+    rows = prior_max(log, "offset", F.struct("offset", "timestamp"), keys=["topic", "partition"], out="_before")
+    first, last = F.col("_before.offset") + 1, F.col("offset") - 1
+    return rows.where(first <= last).select(
+        "topic", "partition", first.alias("first_missing"), last.alias("last_missing"),
+        (last - first + 1).alias("missing"), F.col("_before.timestamp").alias("before_ts"),
+        F.col("timestamp").alias("after_ts")).distinct()
+
+
+LOG_GAP_AUDIT_SQL = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset" AS o, timestamp AS t FROM log_records),
+p AS (SELECT *, lag(o) OVER w AS po, lag(t) OVER w AS pt FROM r WINDOW w AS (PARTITION BY topic, partition ORDER BY o))
+SELECT topic, partition, po + 1 AS first_missing, o - 1 AS last_missing, o - po - 1 AS missing, pt AS before_ts, t AS after_ts
+FROM p WHERE o - po > 1
+"""

@@ -10,13 +10,16 @@ partial output visible. Streaming writes keep their own commit log
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.functions.parse import render_click
 
-#: Roll a text file after this many lines; with rows of about 60 bytes this
-#: keeps files near the 1 GiB rolling size.
-LINES_PER_FILE = 16_000_000
+#: Size at which a text file is closed and the next one begins.
+FILE_BYTES = 1 << 30
+
+#: Bytes of a line assumed for streams, whose lines can't be measured first.
+STREAM_LINE_BYTES = 64
 
 
 def click_lines(clicks: DataFrame) -> DataFrame:
@@ -24,12 +27,19 @@ def click_lines(clicks: DataFrame) -> DataFrame:
     return clicks.select(render_click().alias("value"))
 
 
+def lines_per_file(lines: DataFrame, file_bytes: int = FILE_BYTES) -> int:
+    """How many of these lines, with their line ends, fill a file of ``file_bytes``."""
+    mean = lines.agg(F.avg(F.octet_length("value") + 1)).first()[0]
+    return max(1, int(file_bytes / (mean or 1)))
+
+
 def write_text_archive(clicks: DataFrame, path: str, checkpoint: str | None = None,
-                       lines_per_file: int = LINES_PER_FILE, roll_interval: str = "5 minutes",
+                       file_bytes: int = FILE_BYTES, roll_interval: str = "5 minutes",
                        available_now: bool = False) -> StreamingQuery | None:
     """Append clicks as UTF-8 text lines to files under ``path``.
 
-    A file closes after ``lines_per_file`` lines; a stream also starts new
+    A file closes at about ``file_bytes``, by the mean size of the lines (of
+    ``STREAM_LINE_BYTES`` in a stream); a stream also starts new
     files at every trigger (``roll_interval``), which bounds file age and idle
     time, or processes what is there and stops with ``available_now``. For a
     stream, ``checkpoint`` is required and the started query is returned.
@@ -39,10 +49,11 @@ def write_text_archive(clicks: DataFrame, path: str, checkpoint: str | None = No
         if not checkpoint:
             raise ValueError("a streaming archive needs a checkpoint location")
         writer = (lines.writeStream.format("text").option("path", path)
-                  .option("checkpointLocation", checkpoint).option("maxRecordsPerFile", lines_per_file))
+                  .option("checkpointLocation", checkpoint)
+                  .option("maxRecordsPerFile", max(1, file_bytes // STREAM_LINE_BYTES)))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=roll_interval)
         return writer.start()
-    lines.write.mode("append").option("maxRecordsPerFile", lines_per_file).text(path)
+    lines.write.mode("append").option("maxRecordsPerFile", lines_per_file(lines, file_bytes)).text(path)
     return None
 
 

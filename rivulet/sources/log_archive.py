@@ -5,16 +5,18 @@ timestamp, key, value``. A record is identified by (topic, partition,
 offset); an archive may hold copies of a record, which count once.
 
 The same selections work on a live log through Spark's Kafka source:
-:func:`kafka_options` gives the options that subscribe to chosen partitions
-or start each partition at an offset or time.
+:func:`read_live_log` subscribes to chosen partitions and starts each one at
+its first record, an offset or a time.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable
+from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.parse import parse_clicks
@@ -22,6 +24,9 @@ from rivulet.functions.parse import parse_clicks
 RECORD_KEY = ["topic", "partition", "offset"]
 LOG_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
+#: The Kafka source's number for a partition's first offset.
+EARLIEST = -2
+
 
 def distinct_records(log: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset); archive copies collapse."""
@@ -87,32 +92,35 @@ def order_lag(log: DataFrame) -> DataFrame:
     return with_prior.select("topic", "partition", "offset", lag.cast("long").alias("lag_ms"))
 
 
-def kafka_options(bootstrap_servers: str, topic: str, partitions: Iterable[int] | None = None,
-                  start_offset: int | None = None, start_time_ms: int | None = None,
-                  partition_count: int | None = None) -> dict[str, str]:
-    """Options for ``spark.readStream.format("kafka")`` that make the live
-    source read what the archive functions above select.
+def kafka_options(bootstrap_servers: str, starts: dict[str, dict[int, int | datetime]]) -> list[dict[str, str]]:
+    """Options for ``spark.readStream.format("kafka")`` that read the partitions
+    named in ``starts`` (by topic), each from its own position: an offset,
+    ``EARLIEST``, or a time (UTC if it names no zone), which means the first
+    offset with a timestamp at or after it.
 
-    ``partitions`` subscribes to those partitions only; ``start_offset``
-    starts every partition at that offset (needs ``partitions`` or
-    ``partition_count``); ``start_time_ms`` starts each partition at its
-    first offset whose timestamp is at or after that time.
+    One Kafka source starts either by offsets or by times, so there is one set of
+    options for each kind in use.
     """
-    opts = {"kafka.bootstrap.servers": bootstrap_servers}
-    parts = sorted(set(partitions)) if partitions is not None else (
-        list(range(partition_count)) if partition_count is not None else None)
-    if partitions is not None:
-        opts["assign"] = json.dumps({topic: parts})
-    else:
-        opts["subscribe"] = topic
-    if start_offset is not None:
-        if parts is None:
-            raise ValueError("start_offset needs partitions or partition_count")
-        opts["startingOffsets"] = json.dumps({topic: {str(p): int(start_offset) for p in parts}})
-    if start_time_ms is not None:
-        opts["startingTimestamp"] = str(int(start_time_ms))
-        opts["startingOffsetsByTimestampStrategy"] = "latest"
-    return opts
+    offsets, times = {}, {}
+    for topic, positions in starts.items():
+        for partition, at in positions.items():
+            if isinstance(at, datetime):
+                utc = at if at.tzinfo else at.replace(tzinfo=timezone.utc)
+                times.setdefault(topic, {})[partition] = round(utc.timestamp() * 1000)
+            else:
+                offsets.setdefault(topic, {})[partition] = int(at)
+    return [{"kafka.bootstrap.servers": bootstrap_servers,
+             "assign": json.dumps({topic: sorted(at) for topic, at in positions.items()}),
+             option: json.dumps(positions), "startingOffsetsByTimestampStrategy": "latest"}
+            for option, positions in (("startingOffsets", offsets), ("startingOffsetsByTimestamp", times)) if positions]
+
+
+def read_live_log(spark: SparkSession, bootstrap_servers: str, starts: dict[str, dict[int, int | datetime]]) -> DataFrame:
+    """Stream the partitions in ``starts`` (see :func:`kafka_options`) with the
+    archive's columns. Needs Spark's Kafka connector on the classpath."""
+    sources = [as_log_schema(spark.readStream.format("kafka").options(**options).load())
+               for options in kafka_options(bootstrap_servers, starts)]
+    return reduce(DataFrame.unionByName, sources)
 
 
 def as_log_schema(kafka_df: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ micro-batch after the watermark passes its end.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,7 +25,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rivulet.functions.parse import parse_clicks
 from rivulet.functions.strings import words
-from rivulet.sources.log_archive import RECORD_KEY
+from rivulet.session import run_folder
+from rivulet.sources.log_archive import LOG_COLUMNS, RECORD_KEY
+from rivulet.sources.tables import load_stream
 
 
 def read_output(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -91,18 +93,20 @@ def start_top_urls(clicks: DataFrame, path: str, checkpoint: str, size: str = "1
                    available_now: bool = True) -> StreamingQuery:
     """The ``n`` most viewed URLs of every sliding window, emitted once per
     window when it closes. Counting is a streaming aggregate; each batch's
-    closed windows are ranked with a per-window group limit."""
-    counts = (with_event_time(clicks.where(F.col("url").isNotNull()), delay)
+    closed windows are ranked with a per-window group limit. Clicks without a
+    URL advance the watermark, so they are left out only after counting."""
+    counts = (with_event_time(clicks, delay)
               .groupBy(F.window("ts", size, slide), "url").agg(F.count(F.lit(1)).alias("cnt")))
-    return _start(counts, path, checkpoint, rank_windows(n), available_now=available_now)
+    return _start(counts, path, checkpoint, lambda b: rank_windows(n)(b.where(F.col("url").isNotNull())),
+                  available_now=available_now)
 
 
 def start_url_view_counts(clicks: DataFrame, path: str, checkpoint: str, size: str = "10 seconds",
                           delay: str = "2 seconds", available_now: bool = True) -> StreamingQuery:
     """Views per URL per tumbling window, each window emitted once when it closes."""
-    counts = (with_event_time(clicks.where(F.col("url").isNotNull()), delay)
+    counts = (with_event_time(clicks, delay)
               .groupBy(F.window("ts", size), "url").agg(F.count(F.lit(1)).alias("cnt")))
-    return _start(counts, path, checkpoint, lambda b: b.select(
+    return _start(counts, path, checkpoint, lambda b: b.where(F.col("url").isNotNull()).select(
         "url", "cnt", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")),
         available_now=available_now)
 
@@ -350,6 +354,34 @@ def start_live_top_urls_from_log(log: DataFrame, path: str, checkpoint: str, top
     return _start(counts, path, checkpoint, rank_windows(n), mode="complete", available_now=available_now)
 
 
+def start_log_archive(log: DataFrame, path: str, checkpoint: str, topics: Sequence[str],
+                      available_now: bool = True) -> StreamingQuery:
+    """Land every record of the ``topics`` in a table partitioned by topic and
+    UTC day, unchanged. Redelivered copies count once. The file sink's own log
+    makes a restart neither repeat nor lose records."""
+    records = once(log.where(F.col("topic").isin(list(topics))), RECORD_KEY, None)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / F.lit(86_400)).cast("int"))
+    writer = (records.select(*LOG_COLUMNS, day.alias("day")).writeStream.format("parquet").partitionBy("topic", "day")
+              .option("path", path).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def log_topic_archive(spark: SparkSession, folder: str, topics: Sequence[str] = ("web-clicks", "app-clicks")) -> DataFrame:
+    """The click topics of the recorded log, landed in a dated archive table and read back."""
+    out = run_folder(spark, "log-archive")
+    start_log_archive(load_stream(spark, folder, "log_records"), f"{out}/table", f"{out}/checkpoint",
+                      topics).awaitTermination()
+    schema = "partition int, offset long, timestamp timestamp, key string, value string, topic string, day date"
+    return spark.read.schema(schema).parquet(f"{out}/table").select(*LOG_COLUMNS, "day")
+
+
+LOG_TOPIC_ARCHIVE_SQL = """
+SELECT DISTINCT topic, partition, "offset" AS offset, timestamp, key, value, CAST(timestamp AS DATE) AS day
+FROM log_records WHERE topic IN ('web-clicks', 'app-clicks')
+"""
+
+
 def start_click_log_relay(log: DataFrame, source_topic: str, checkpoint: str, path: str | None = None,
                           bootstrap_servers: str | None = None, target_topic: str | None = None,
                           horizon: str | None = None, available_now: bool = True) -> StreamingQuery:
@@ -485,8 +517,7 @@ def start_behavior_rule_match(actions: DataFrame, rules_path: str, path: str, ch
 
     Each user's previous action is kept in state across micro-batches. The
     rule table at ``rules_path`` is read again for every micro-batch, so a
-    rule published there applies from its ``valid_from_ms``; it is small and
-    counted before it is shared with every task (see ``as_of_lookup``).
+    rule published there applies from its ``valid_from_ms``.
     """
     from rivulet.operators.joins import as_of_lookup
 
