@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.ordered import running
+from rivulet.session import staged
 
 
 def window_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts: str, right_ts: str,
@@ -53,11 +54,13 @@ def as_of_lookup(rows: DataFrame, ts_col: str, versions: DataFrame, from_col: st
 
     Versions are merged into the rows' time order, and each row takes the
     latest one before it from a running maximum. Nothing is broadcast, so the
-    version table may grow with the rows.
+    version table may grow with the rows. The rows are written down first, as
+    finding their time order reads them more than once.
     Adds ``prefix + c`` for ``from_col``, ``rank_cols`` and ``payload``.
     """
     cols = [from_col, *rank_cols, *payload]
     v = versions.select(*cols)
+    rows = staged(rows, "as-of")
     marked = rows.withColumn("_vk", F.lit(1)).unionByName(
         v.select(F.col(from_col).alias(ts_col), F.struct(*cols).alias("_ver"), F.lit(0).alias("_vk")),
         allowMissingColumns=True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rivulet.operators import windows as W
 from rivulet.operators.components import connected_components
 from rivulet.operators.ordered import add_order_bucket, running
-from rivulet.session import run_folder
+from rivulet.session import run_folder, staged
 from rivulet.sources.tables import load
 
 DAY = 24 * W.HOUR
@@ -62,6 +62,7 @@ def also_viewed_products(spark: SparkSession, folder: str, n: int = 10, gap_ms:
     viewed = (W.sessions(visits, ["user_name"], "ts_ms", gap_ms)
               .select("user_name", "_session", digits.try_cast("long").alias("product_id"))
               .where(F.col("product_id").isNotNull()).distinct())
+    viewed = staged(viewed, "viewed-products")
     sizes = viewed.groupBy("user_name", "_session").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(PRODUCTS_PER_SHARE)).cast("int").alias("_shares"))
     viewed = viewed.join(sizes, ["user_name", "_session"])
@@ -70,8 +71,9 @@ def also_viewed_products(spark: SparkSession, folder: str, n: int = 10, gap_ms:
                           F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)).alias("_share"))
     pairs = (one.join(other, ["user_name", "_session", "_share"]).where("product_id < also_id")
              .groupBy("product_id", "also_id").agg(F.count(F.lit(1)).alias("sessions")))
-    both = pairs.unionByName(pairs.select(F.col("also_id").alias("product_id"), F.col("product_id").alias("also_id"),
-                                          "sessions"))
+    ends = F.array(F.struct("product_id", "also_id"),
+                   F.struct(F.col("also_id").alias("product_id"), F.col("product_id").alias("also_id")))
+    both = pairs.select(F.explode(ends).alias("_p"), "sessions").select("_p.*", "sessions")
     return W.top_n(both, ["product_id"], [F.desc("sessions"), F.asc("also_id")], n).select(
         "product_id", "also_id", "sessions", "rn")
 
