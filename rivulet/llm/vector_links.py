@@ -12,10 +12,12 @@ at least one run meet.
 
 from __future__ import annotations
 
+from functools import lru_cache
 from math import ceil, log, log2, acos, pi
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +35,9 @@ CONFIDENCE = 5.0
 BLOCK_ROWS = 1000
 
 
+@lru_cache(maxsize=8)
 def rotations(dimensions: int, bits: int, seed: int = 4) -> np.ndarray:
-    """Random rotations side by side, with at least ``bits`` columns."""
+    """Random rotations side by side, with at least ``bits`` columns. A task needs the same ones for every bucket."""
     rng = np.random.default_rng(seed)
     turns = [np.linalg.qr(rng.standard_normal((dimensions, dimensions)))[0] for _ in range(ceil(bits / dimensions))]
     return np.concatenate(turns, axis=1)
@@ -54,7 +57,7 @@ def key_shape(rows: int, threshold: float) -> tuple[int, int]:
 
 def unit_rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Vectors of one length as unit rows in double precision."""
-    rows = np.array(column.to_pylist(), np.float64)
+    rows = np.asarray(pc.list_flatten(column), np.float64).reshape(len(column), -1)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -81,7 +84,7 @@ def with_keys(distinct: DataFrame, bits: int, keys: int) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            lengths = np.array([len(v) for v in batch.column("embedding").to_pylist()])
+            lengths = pc.list_value_length(batch.column("embedding")).to_numpy()
             for length in np.unique(lengths):
                 rows = batch.filter(pa.array(lengths == length))
                 turn = rotations(int(length), bits * keys)[:, : bits * keys]
