@@ -30,22 +30,28 @@ def block_pairs(rows: DataFrame, group: str, member: str, block_rows: int) -> Da
         .withColumn("side", F.col("own") > F.col("other")).withColumn("same", F.col("own") == F.col("other")).drop("own", "other")
 
 
-def map_pairs(rows: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
-    """Call ``compare`` with all rows of each ``pair``; several pairs share a task and an Arrow batch."""
+def map_pairs(rows: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch], schema: str, together: int = 1) -> DataFrame:
+    """Call ``compare`` with all rows of each ``pair``; several pairs share a task and an Arrow batch.
+
+    Small pairs are handed over in one call until it has ``together`` rows;
+    ``across`` tells which of its rows are to be compared.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        current = None
+        size, last = 0, None
         for batch in batches:
-            pair = batch.column("pair").to_numpy(zero_copy_only=False)
-            edges = np.flatnonzero(pair[1:] != pair[:-1]) + 1
-            for start, end in zip([0, *edges], [*edges, len(pair)]):
-                if held and pair[start] != current:
-                    yield from finish(held)
-                    held = []
-                if end > start:
-                    current = pair[start]
-                    held.append(batch.slice(start, end - start))
+            if not batch.num_rows:
+                continue
+            pair = batch.column("pair").to_numpy()
+            ends = np.flatnonzero(pair[1:] != pair[:-1]) + 1
+            start = 0
+            for end in ends if pair[0] == last else [0, *ends]:
+                if size + end - start >= together:
+                    yield from finish([*held, batch.slice(start, end - start)])
+                    held, size, start = [], 0, end
+            held.append(batch.slice(start))
+            size, last = size + batch.num_rows - start, pair[-1]
         if held:
             yield from finish(held)
 
@@ -58,11 +64,9 @@ def map_pairs(rows: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch], sc
 
 
 def across(table: pa.Table) -> np.ndarray:
-    """Which pairs of rows this comparison is for: all in one block, else those of different blocks."""
-    side = table.column("side").to_numpy()
-    if table.column("same")[0].as_py():
-        return np.ones((len(side), len(side)), bool)
-    return side[:, None] != side[None, :]
+    """Which rows to compare: those of one pair of blocks, all if both blocks are one, else those of different blocks."""
+    pair, side, same = (table.column(c).to_numpy() for c in ("pair", "side", "same"))
+    return (pair[:, None] == pair[None, :]) & (same[:, None] | (side[:, None] != side[None, :]))
 
 
 def linked_roots(links: np.ndarray) -> np.ndarray:

@@ -29,8 +29,9 @@ CHUNKS, CHUNK_VALUES = 7, 4
 VALUES = CHUNKS * CHUNK_VALUES
 DISTANCE = 2 * CHUNKS - 1
 
-#: Rows of a block when signatures and when full texts are compared.
-SIGNATURE_BLOCK, TEXT_BLOCK = 1000, 250
+#: Rows of a block when signatures and when full texts are compared, and rows up
+#: to which small groups of signatures are compared in one step.
+SIGNATURE_BLOCK, TEXT_BLOCK, SIGNATURE_STEP = 1000, 250, 200
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -116,7 +117,8 @@ def candidate_edges(distinct: DataFrame) -> DataFrame:
         return edges_of(table.column("doc_id").to_numpy(), (differ <= DISTANCE) & across(table))
 
     blocks = block_pairs(rows, "key", "doc_id", SIGNATURE_BLOCK)
-    return map_pairs(blocks.select("pair", "side", "same", "doc_id", "signature"), compare, "a long, b long")
+    return map_pairs(blocks.select("pair", "side", "same", "doc_id", "signature"), compare, "a long, b long",
+                     SIGNATURE_STEP)
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:

@@ -32,7 +32,8 @@ MISSED = 0.002
 #: Standard deviations of the confidence bound.
 CONFIDENCE = 5.0
 
-BLOCK_ROWS = 1000
+#: Rows of a block, and rows up to which small groups are compared in one step.
+BLOCK_ROWS, STEP_ROWS = 1000, 200
 
 
 @lru_cache(maxsize=8)
@@ -56,8 +57,10 @@ def key_shape(rows: int, threshold: float) -> tuple[int, int]:
 
 
 def unit_rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """Vectors of one length as unit rows in double precision."""
-    rows = np.asarray(pc.list_flatten(column), np.float64).reshape(len(column), -1)
+    """Vectors as unit rows in double precision; zeros after shorter ones leave cosines as they are."""
+    lengths = np.asarray(pc.list_value_length(column))
+    rows = np.zeros((len(column), lengths.max()))
+    rows[np.arange(rows.shape[1]) < lengths[:, None]] = np.asarray(pc.list_flatten(column))
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -128,7 +131,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
 
     blocks = block_pairs(shared.join(equal.select("vec_id", "embedding"), "vec_id"), "key", "vec_id", BLOCK_ROWS)
     found = staged(connected_components(map_pairs(blocks.select("pair", "side", "same", "vec_id", "embedding"), connect,
-                                                  "a long, b long")), "vector-components")
+                                                  "a long, b long", STEP_ROWS)), "vector-components")
 
     def count(table: pa.Table) -> pa.RecordBatch:
         links = similar(unit_rows(table.column("embedding")), threshold, across(table))
@@ -140,7 +143,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     together = found.join(sizes, "component").withColumnRenamed("node", "vec_id").join(equal.drop("pool"), "vec_id")
     pairs = block_pairs(together, "component", "vec_id", BLOCK_ROWS)
     links = map_pairs(pairs.select("pair", "side", "same", "vec_id", "embedding", "copies"), count,
-                      "vec_id long, others long").groupBy("vec_id").agg(F.sum("others").alias("others"))
+                      "vec_id long, others long", STEP_ROWS).groupBy("vec_id").agg(F.sum("others").alias("others"))
 
     of_first = equal.join(links, "vec_id", "left").join(found.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
         F.col("vec_id").alias("first"), (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
