@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.fertility import fertility_verdicts
-from rivulet.llm.language import UNKNOWN, identify, learn_prototypes
+from rivulet.llm.language import identify, learn_prototypes
 from rivulet.llm.mixing import mixed_documents
 from rivulet.llm.near_duplicates import near_duplicates
 from rivulet.llm.packing import pack
@@ -26,8 +26,8 @@ def without(docs: DataFrame, verdicts: DataFrame, rejected: str) -> DataFrame:
 
 
 def language_id(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove documents in no language: without text or without a letter."""
-    return without(docs, identify(docs, learn_prototypes(docs)), f"lang_pred = '{UNKNOWN}'")
+    """Remove documents in no language: without text or without a letter, whether or not any document has a label."""
+    return without(docs, identify(docs, learn_prototypes(docs)), "not has_letter")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -128,10 +128,11 @@ def text_vectors(texts: list[bytes], codes: np.ndarray, letters: np.ndarray) ->
 def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     """The most alike language of every whole text.
 
-    Returns ``doc_id``, ``lang_pred`` and ``score`` (the cosine with the
-    prototype, 0 to 1). A null text and one without letters give ``und`` and 0,
-    as does every text when there is no prototype. Equal cosines go to the
-    first language in code-point order. Only the text is looked at.
+    Returns ``doc_id``, ``lang_pred``, ``score`` (the cosine with the
+    prototype, 0 to 1) and ``has_letter``. A null text and one without letters
+    give ``und`` and 0, as does every text when there is no prototype. Equal
+    cosines go to the first language in code-point order. Only the text is
+    looked at.
     """
     names = list(prototypes)
     matrix = np.array([prototypes[n] for n in names], np.float32).reshape(len(names), DIMENSIONS)
@@ -139,7 +140,8 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     def run(batches):
         codes, letters = letter_codes(), letter_vectors()
         for rows, texts in text_blocks(batches):
-            known = np.array([any(c.isalpha() for c in t.decode()) for t in texts]) & bool(names)
+            has_letter = np.array([any(c.isalpha() for c in t.decode()) for t in texts])
+            known = has_letter & bool(names)
             if names:
                 cosines = text_vectors(texts, codes, letters) @ matrix.T
                 best = cosines.argmax(axis=1)
@@ -150,9 +152,11 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
                 "doc_id": rows.column("doc_id"),
                 "lang_pred": [names[b] if k else UNKNOWN for b, k in zip(best, known)],
                 "score": np.where(known, score, 0.0).astype(float),
+                "has_letter": has_letter,
             })
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, lang_pred string, score double, has_letter boolean")
 
 
 def held_out(folds: int = 3, fold: int = 1) -> Column:

@@ -118,3 +118,11 @@ def test_pipeline_stages(spark, odd):
         if name != corpus_pipeline.STAGES[-1][0]:
             assert kept.columns == docs.columns
         docs = kept
+
+
+def test_unlabelled_documents_pass_the_language_stage(spark):
+    import corpus_pipeline
+
+    texts = [(1, "plain words", None), (2, None, None), (3, "12 % 34", None), (4, "日本語", None), (None, "", None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.language_id(spark, docs, "").collect()} == {1, 4, None}
