@@ -209,12 +209,8 @@ def mixed_amounts(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(docs: DataFrame, seed: int = 10) -> DataFrame:
     """The rows of ``docs`` as the mix takes them, in the columns of ``docs``.
 
-    A document taken twice appears twice. The one document per source that is
-    cut keeps its first words, separated by single spaces.
+    A document taken twice appears twice. The document at which a source reaches
+    its target is taken whole, so a source exceeds it by less than one document.
     """
-    taken = mix(docs, seed).select(F.col("doc_id").alias("of_doc"), "size", "words")
-    start = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(r"([^\x20\x09-\x0D]+)"), F.lit(1)), F.lit(1),
-                                 F.col("words").cast("int")), " ")
-    joined = docs.dropDuplicates(["doc_id"]).join(taken, F.col("doc_id").eqNullSafe(F.col("of_doc")))
-    return joined.withColumn("text", F.when(F.col("words") < F.col("size"), start).otherwise(F.col("text"))) \
-        .select(*docs.columns)
+    taken = mix(docs, seed).select(F.col("doc_id").alias("of_doc"))
+    return docs.dropDuplicates(["doc_id"]).join(taken, F.col("doc_id").eqNullSafe(F.col("of_doc"))).select(*docs.columns)

@@ -215,6 +215,15 @@ def test_mix_reaches_targets(spark, docs, rows):
     assert all(n <= 3 * size[d] for d, n in per_doc.items())
 
 
+def test_mixed_documents_are_whole(spark):
+    """Sources of one document each: the one that reaches its target early still gives its whole text."""
+    texts = {i: f"first line {i}\n\n  second\tline\n" * 20 for i in range(3)}
+    docs = spark.createDataFrame([(i, t, "en", f"site{i}", None) for i, t in texts.items()], SCHEMA)
+    assert any(r["words"] < r["size"] for r in mixing.mix(docs).collect())
+    mixed = mixing.mixed_documents(docs).collect()
+    assert {r["doc_id"] for r in mixed} == set(texts) and all(r["text"] == texts[r["doc_id"]] for r in mixed)
+
+
 def test_block_split_is_hypergeometric(spark):
     """Blocks of a source that go to one side follow the distribution of draws without replacement."""
     population, marked, draws = 60, 20, 25
