@@ -1,8 +1,9 @@
 """Finding licence texts and notices by matching template markup.
 
 A template is licence wording with markup: ``<<optional>> ... <<end>>`` encloses
-words that may be missing, and ``<<any N>>`` stands for up to N words of any
-kind, such as names and years. It is compiled into an automaton over words that
+words that may be missing, ``<<either A|B>>`` stands for one of several
+wordings, and ``<<any N>>`` for up to N words of any kind, such as names and
+years. It is compiled into an automaton over words that
 accepts exactly the texts with its mandatory wording. All states are bits of one
 number, so a word advances every possible reading at once.
 """
@@ -37,6 +38,32 @@ documentation and/or other materials provided with the distribution."""
 
 BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY <<any 12>> "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES"""
 
+#: How a notice leads up to the name of a licence.
+NOTICE = "<<either under|license|licence|subject to>> <<any 6>> "
+
+#: What may stand between the name of a GNU licence and its version.
+PUBLISHED = """ <<optional>>as published by the Free Software Foundation<<end>> <<optional>>either<<end>>
+ <<optional>><<either LGPL|AGPL>><<end>> """
+
+#: Conditions of the Creative Commons licences, and how their names write them out.
+CONDITIONS = {"nc": "<<either NonCommercial|Non-Commercial>>", "sa": "<<either ShareAlike|Share-Alike>>",
+              "nd": "<<either NoDerivatives|NoDerivs|No-Derivatives|No-Derivs|No Derivative Works>>"}
+
+
+def creative_commons() -> list[tuple[str, str]]:
+    """Notices of the six Creative Commons licences, with and without a version, written out and in short."""
+    found = []
+    for conditions in ([], ["sa"], ["nc"], ["nd"], ["nc", "sa"], ["nc", "nd"]):
+        label = "-".join(["cc-by", *conditions])
+        name = f"{NOTICE} Creative Commons Attribution {' '.join(CONDITIONS[c] for c in conditions)} "
+        found.append((label, name + "<<either License|Licence>>"))
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            found.append((f"{label}-{version}", f"{name} <<optional>><<either License|Licence>><<end>> "
+                                                f"<<optional>><<either version|v>><<end>> {version}"))
+            found.append((f"{label}-{version}", f"{NOTICE} {label} {version}"))
+    return found
+
+
 #: Licence texts and the notices by which files and pages refer to them.
 TEMPLATES = [
     ("mit", """<<optional>>The<<end>> <<optional>>MIT License<<end>> <<optional>>Copyright <<any 12>><<end>> Permission is
@@ -61,9 +88,23 @@ TEMPLATES = [
     ("gpl", """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General
      Public License as published by the Free Software Foundation; either version <<any 3>> of the License, or (at your
      option) any later version."""),
-    ("cc-by-4.0", "licensed under <<optional>>a<<end>> CC BY 4.0"),
-    ("cc-by-sa-4.0", "licensed under <<optional>>a<<end>> CC BY-SA 4.0"),
-    ("cc-by-nc-4.0", "licensed under <<optional>>a<<end>> CC BY-NC 4.0"),
+    ("lgpl", NOTICE + "GNU <<either Lesser|Library>> General Public License"),
+    ("lgpl", NOTICE + "LGPL"),
+    ("lgpl-2.0", NOTICE + "GNU Library General Public License" + PUBLISHED + "version 2"),
+    ("lgpl-2.1", NOTICE + "GNU Lesser General Public License" + PUBLISHED + "<<either version 2.1|v2.1|2.1>>"),
+    ("lgpl-3.0", NOTICE + "GNU Lesser General Public License" + PUBLISHED + "<<either version 3|v3|3.0>>"),
+    ("agpl", NOTICE + "GNU Affero General Public License"),
+    ("agpl", NOTICE + "AGPL"),
+    ("agpl-3.0", NOTICE + "GNU Affero General Public License" + PUBLISHED + "<<either version 3|v3|3.0>>"),
+    ("mpl-2.0", NOTICE + "Mozilla Public License <<optional>><<either version|v>><<end>> 2.0"),
+    ("mpl-2.0", NOTICE + "MPL 2.0"),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("unlicense", NOTICE + "Unlicense"),
+    ("cc0-1.0", """To the extent possible under law, <<any 20>> waived all copyright and related or neighboring rights
+     to"""),
+    ("cc0-1.0", NOTICE + "CC0"),
+    ("cc0-1.0", NOTICE + "Creative Commons Zero"),
+    *creative_commons(),
 ]
 
 
@@ -93,6 +134,17 @@ class Automaton:
                 open_at.append(state)
             elif markup == "end":
                 self.jumps.append((open_at.pop(), state))
+            elif markup.startswith("either "):
+                first, ends = state, []
+                for choice in markup.removeprefix("either ").split("|"):
+                    if ends:
+                        state += 1  # or the end of one wording would be the start of the next
+                        self.jumps.append((first, state))
+                    for word in normal_words(choice.encode()):
+                        self.on[word] = self.on.get(word, 0) | 1 << state
+                        state += 1
+                    ends.append(state)
+                self.jumps += [(end, state) for end in ends[:-1]]
             elif markup:
                 count = int(markup.split()[1])
                 self.any |= ((1 << count) - 1) << state
@@ -106,7 +158,7 @@ class Automaton:
         self.jumps.sort()
         self.accept = 1 << state
         #: The longest stretch of mandatory words; a text without it can't match.
-        self.anchor = b" " + b" ".join(max([*runs, run], key=len)) + b" "
+        self.anchor = b" " + b"".join(word + b" " for word in max([*runs, run], key=len))
         self.start = self.closed(1)
 
     def closed(self, states: int) -> int:

@@ -278,6 +278,30 @@ def test_license_templates(spark):
     assert found[5]["first_word"] is None and found[5]["n_words"] == 0
 
 
+@pytest.mark.parametrize("notice, labels", [
+    ("Licensed under a Creative Commons Attribution 4.0 International License", "cc-by-4.0"),
+    ("available under the Creative Commons Attribution-ShareAlike License 3.0;", "cc-by-sa,cc-by-sa-3.0"),
+    ("under the terms of the Creative Commons Attribution Non-Commercial No Derivative Works 2.5 licence", "cc-by-nc-nd-2.5"),
+    ("distributed under the terms of the Creative Commons Attribution License, which permits", "cc-by"),
+    ("licensed under CC BY-NC-SA 3.0", "cc-by-nc-sa-3.0"),
+    ("To the extent possible under law, A. Body has waived all copyright and related or neighboring rights to it", "cc0-1.0"),
+    ("released under CC0 1.0 Universal", "cc0-1.0"),
+    ("""you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by
+     the Free Software Foundation; either version 2.1 of the License""", "lgpl,lgpl-2.1"),
+    ("under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3",
+     "agpl,agpl-3.0"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2.0"),
+    ("This is free and unencumbered software released into the public domain.", "unlicense"),
+    ("released under the Unlicense", "unlicense"),
+    ("They work under pressure; photographers in the creative commons give attribution 4.0 times", ""),
+])
+def test_license_notices(notice, labels):
+    found = licenses.normal_words(notice.encode())
+    joined = b" " + b" ".join(found) + b" "
+    automata = [(label, licenses.Automaton(t)) for label, t in licenses.TEMPLATES]
+    assert ",".join(sorted({label for label, a in automata if a.anchor in joined and a.accepts(found)})) == labels
+
+
 def test_empty_tables(empty):
     assert fertility.fertility_verdicts(empty).count() == 0
     assert near_duplicates.near_duplicates(empty).count() == 0
