@@ -140,23 +140,40 @@ def in_random_order(sized: DataFrame, seed: int) -> DataFrame:
     Sums per slice of the random order are carried forward first, so a source
     that holds most documents is still handled by many tasks.
     """
-    placed = sized.withColumn("order", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)) \
+    placed = sized.withColumn("order", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row_key", "copy"), 1)) \
         .withColumn("slice", F.shiftright("order", 63 - SLICE_BITS).cast("int"))
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = placed.groupBy("source", "slice").agg(F.sum("size").alias("words")).select(
         F.col("source").alias("in_source"), F.col("slice").alias("in_slice"),
         F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("slice_before"))
-    inside = Window.partitionBy("source", "slice").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source", "slice").orderBy("order", "row_key", "copy") \
+        .rowsBetween(Window.unboundedPreceding, -1)
     summed = placed.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     same = F.col("source").eqNullSafe(F.col("in_source")) & (F.col("slice") == F.col("in_slice"))
     return summed.join(slices, same).select(*sized.columns, (F.col("slice_before") + F.col("inside")).alias("before"))
 
 
+def row_key(docs: DataFrame) -> Column:
+    """128 bits that name a row by all its columns, so that a rerun finds it again.
+
+    Ids may be null or repeated. Hashes skip nulls, so these are told apart by flags.
+    """
+    parts = [part for c in docs.columns for part in (F.col(c).isNull(), F.col(c))]
+    return F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(1), *parts).alias("b"))
+
+
 def sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size`` (words) of every document. Rows that repeat an id count as one."""
+    """``doc_id``, ``source``, ``size`` (words), ``row_key`` and ``copy`` of every row.
+
+    Each row is a document of its own, whatever its id. Rows alike in every
+    column share a key and are numbered by ``copy``.
+    """
     count = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
-    return docs.select("doc_id", F.col("source").cast("string"), F.coalesce(count, F.lit(0)).cast("long").alias("size")) \
-        .groupBy("doc_id").agg(F.max_by(F.struct("source", "size"), F.struct("size", "source")).alias("d")).select("doc_id", "d.*")
+    columns = ["doc_id", "source", "size", "row_key"]
+    return docs.select("doc_id", F.col("source").cast("string"), F.coalesce(count, F.lit(0)).cast("long").alias("size"),
+                       row_key(docs).alias("row_key")) \
+        .groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")) \
+        .select(*columns, F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"))
 
 
 def mix(docs: DataFrame, seed: int = 10, block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS) -> DataFrame:
@@ -164,8 +181,8 @@ def mix(docs: DataFrame, seed: int = 10, block_words: int = BLOCK_WORDS, shard_b
 
     Columns: ``doc_id``, ``source``, ``size``, ``repeat`` (from 0), ``words``
     (the first words of the document that are taken: all but for the one
-    document per source at which its target is reached), ``shard``, and
-    ``place`` in the shard. A document without words is never taken. A null
+    document per source at which its target is reached), ``shard``, ``place`` in
+    the shard, and ``row_key`` and ``copy`` as in ``sizes``. A document without words is never taken. A null
     source is a source of its own. An empty table gives an empty mix.
     """
     sized = staged(sizes(docs), "sizes")
@@ -186,23 +203,24 @@ def mix_sized(sized: DataFrame, targets: DataFrame, seed: int, block_words: int,
     taken = ordered.withColumn("repeat", F.explode(F.array(*[F.lit(i) for i in range(MOST_REPEATS)]))) \
         .withColumn("words", F.least("size", F.col("wanted") - start)).filter("words > 0") \
         .withColumn("block", F.floor(start / block_words).cast("long")) \
-        .select("doc_id", "source", "size", "repeat", "words", "block")
+        .select("doc_id", "source", "size", "repeat", "words", "block", "row_key", "copy")
     shards = shard_of.select(F.col("source").alias("of_source"), F.col("block").alias("of_block"), "shard")
     dealt = taken.join(shards, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("block") == F.col("of_block")))
-    shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "shard", "doc_id", "repeat"), "doc_id", "repeat")
+    taking = ["row_key", "copy", "repeat"]
+    shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "shard", *taking), *taking)
     return dealt.select("doc_id", "source", "size", "repeat", "words", "shard",
-                        (F.row_number().over(shuffled) - 1).alias("place"))
+                        (F.row_number().over(shuffled) - 1).alias("place"), "row_key", "copy")
 
 
 def mixed_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix of the ``documents`` table takes of each document."""
     sized = staged(sizes(load(spark, folder, "documents")), "sizes")
     targets = staged(source_targets(sized), "targets")
-    taken = mix_sized(sized, targets, 10, BLOCK_WORDS, SHARD_BLOCKS).groupBy(F.col("doc_id").alias("of_doc")).agg(
+    taken = mix_sized(sized, targets, 10, BLOCK_WORDS, SHARD_BLOCKS).groupBy("row_key", "copy").agg(
         F.sum("words").alias("taken"))
     of_source = targets.withColumnRenamed("source", "of_source")
     return sized.join(of_source, F.col("source").eqNullSafe(F.col("of_source"))) \
-        .join(taken, F.col("doc_id").eqNullSafe(F.col("of_doc")), "left") \
+        .join(taken, ["row_key", "copy"], "left") \
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source")
 
 
@@ -212,5 +230,7 @@ def mixed_documents(docs: DataFrame, seed: int = 10) -> DataFrame:
     A document taken twice appears twice. The document at which a source reaches
     its target is taken whole, so a source exceeds it by less than one document.
     """
-    taken = mix(docs, seed).select(F.col("doc_id").alias("of_doc"))
-    return docs.dropDuplicates(["doc_id"]).join(taken, F.col("doc_id").eqNullSafe(F.col("of_doc"))).select(*docs.columns)
+    taken = mix(docs, seed).select("row_key")
+    # Rows that share a key are alike, so one of them stands for all copies taken.
+    once = docs.withColumn("row_key", row_key(docs)).dropDuplicates(["row_key"])
+    return once.join(taken, "row_key").select(*docs.columns)

@@ -224,6 +224,14 @@ def test_mixed_documents_are_whole(spark):
     assert {r["doc_id"] for r in mixed} == set(texts) and all(r["text"] == texts[r["doc_id"]] for r in mixed)
 
 
+def test_mix_takes_rows_without_an_id_or_with_a_repeated_one(spark):
+    """All weigh in one source, whose target is its size: every row is taken once."""
+    texts = [(None, "a b c"), (None, "d e"), (None, "d e"), (7, "f g h i"), (7, "j"), (8, "k l")]
+    docs = spark.createDataFrame([(i, t, None, "s", None) for i, t in texts], SCHEMA)
+    taken = [(r["doc_id"], r["text"]) for r in mixing.mixed_documents(docs).collect()]
+    assert Counter(taken) == Counter(texts)
+
+
 def test_block_split_is_hypergeometric(spark):
     """Blocks of a source that go to one side follow the distribution of draws without replacement."""
     population, marked, draws = 60, 20, 25
