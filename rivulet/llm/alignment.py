@@ -19,21 +19,29 @@ import json
 import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from rivulet.llm.pieces import PieceTable, spaced_pieces
 from rivulet.llm.text import mixed, starts_of, sum_runs, text_blocks
-from rivulet.llm.token_counts import byte_characters
+from rivulet.llm.token_counts import PRE_TOKENS, byte_characters
 from rivulet.sources.tables import load
 
 #: Counts in one row of a vector on its way through the tree, and vectors added up by one node.
 SLICE, FAN_IN = 8192, 64
 
+#: Characters above which a piece of text is encoded on its own.
+LONG_PIECE = 2000
+
 ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
            "groups_sha256 string")
 
@@ -74,25 +82,18 @@ class PairNumbers:
 
 
 class Vocabularies:
-    """Two tokenizers with the bytes of all their tokens: byte-level pairs (A) and pieces with byte fallback (B)."""
+    """The bytes of all tokens of two vocabularies: byte-level pairs (A) and pieces with byte fallback (B)."""
 
     def __init__(self, definition: str, model: bytes):
-        import sentencepiece
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a = Tokenizer.from_str(definition)
-        self.a.encode_special_tokens = True
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         byte_of = {c: b for b, c in enumerate(byte_characters())}
         described = json.loads(definition)
         special = {t["id"] for t in described["added_tokens"]}
-        self.bytes_a = [b""] * self.a.get_vocab_size()
-        for token, i in described["model"]["vocab"].items():
-            self.bytes_a[i] = b"" if i in special else bytes(byte_of[c] for c in token)
-        self.bytes_b = [b"" if self.b.is_control(i) or self.b.is_unknown(i) else
-                        bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i) else
-                        self.b.id_to_piece(i).replace("▁", " ").encode() for i in range(self.b.get_piece_size())]
+        named = {i: token for token, i in described["model"]["vocab"].items() if i not in special}
+        self.bytes_a = [bytes(byte_of[c] for c in named.get(i, "")) for i in range(max(named) + 1)]
+        self.definition, self.model, b = definition, model, sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.bytes_b = [b"" if b.is_control(i) or b.is_unknown(i) else
+                        bytes([int(b.id_to_piece(i)[3:5], 16)]) if b.is_byte(i) else
+                        b.id_to_piece(i).replace("▁", " ").encode() for i in range(b.get_piece_size())]
 
     def possible_pairs(self) -> np.ndarray:
         """Every pair of ids in which one token ends in the other's bytes, as ``a << 32 | b``."""
@@ -111,47 +112,88 @@ class AlignedPieces(PieceTable):
 
     Neither vocabulary has a token that goes on past a space between two other
     characters, so both have a token end before it and pieces align on their own.
+    ``written`` tells whether to write down the groups of each piece as well.
     """
 
-    def __init__(self, vocabularies: Vocabularies, numbers: PairNumbers):
-        self.vocabularies, self.pairs = vocabularies, numbers
-        self.length_a, self.length_b = (np.array([len(t) for t in tokens]) for tokens in (vocabularies.bytes_a, vocabularies.bytes_b))
+    def __init__(self, vocabularies: Vocabularies, pairs: PairNumbers, written: bool = False):
+        self.a = tiktoken.Encoding("A", pat_str=PRE_TOKENS.pattern, special_tokens={},
+                                   mergeable_ranks={t: i for i, t in enumerate(vocabularies.bytes_a) if t})
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=vocabularies.model)
+        self.pairs, self.bytes_b, self.definition = pairs, vocabularies.bytes_b, vocabularies.definition
+        self.length_a, self.length_b = (np.array([len(t) for t in tokens]) for tokens in (vocabularies.bytes_a, self.bytes_b))
+        # How an id is written inside a group's half and at its end.
+        self.strings = [b"%d%s" % (i, end) for n, last in ((len(self.length_a), b"|"), (len(self.length_b), b";"))
+                        for i in range(n) for end in (b",", last)] if written else None
         super().__init__(self.align)
 
     def clear(self) -> None:
         super().clear()
         self.n_a, self.n_b, self.whole = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
-        self.groups: list[str] = []
+        self.groups: list[bytes] = []
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        whole = Tokenizer.from_str(self.definition)
+        whole.encode_special_tokens = True
+        return whole
+
+    def ids_a(self, pieces: list[str]) -> np.ndarray:
+        """A's ids of all pieces, each after a space.
+
+        They are encoded as one text, which ends where a piece ends in white space,
+        as that would join the next one's. Long pieces go to another library, as
+        this one fails on very long runs of white space.
+        """
+        found, start = [], 0
+        for i, piece in enumerate([*pieces, None]):
+            alone = piece is not None and len(piece) > LONG_PIECE
+            end = i + 1 if piece and not alone and piece[-1].isspace() else i
+            if (end > i or alone or piece is None) and end > start:
+                found.append(self.a.encode_to_numpy(" " + " ".join(pieces[start:end])))
+            if alone:
+                found.append(np.array(self.tokenizer.encode(" " + piece, add_special_tokens=False).ids))
+            if end > i or alone:
+                start = i + 1
+        return np.concatenate(found).astype(np.int64)
 
     def align(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Pair numbers of the links of each piece, taken with a space before it, and how many it has.
 
-        A piece that either vocabulary doesn't give back byte by byte has none and isn't ``whole``.
+        A piece that B doesn't give back byte by byte has none and isn't ``whole``.
         """
-        v, texts = self.vocabularies, [" " + p for p in pieces]
-        found_a = [e.ids for e in v.a.encode_batch_fast(texts, add_special_tokens=False)]
-        found_b = v.b.encode(pieces, num_threads=1)
-        whole = np.array([t.encode() == b"".join(map(v.bytes_a.__getitem__, a)) == b"".join(map(v.bytes_b.__getitem__, b))
-                          for t, a, b in zip(texts, found_a, found_b)])
-        found_a = [a if ok else [] for a, ok in zip(found_a, whole)]
-        found_b = [b if ok else [] for b, ok in zip(found_b, whole)]
-        n_a, n_b = (np.array([len(i) for i in found], np.int64) for found in (found_a, found_b))
-        ids_a = np.fromiter((i for ids in found_a for i in ids), np.int64, int(n_a.sum()))
-        ids_b = np.fromiter((i for ids in found_b for i in ids), np.int64, int(n_b.sum()))
+        texts = [b" " + p.encode() for p in pieces]
+        sizes, ids_a, found_b = np.array([len(t) for t in texts]), self.ids_a(pieces), self.b.encode(pieces, num_threads=1)
+        n_a = np.diff(np.searchsorted(np.cumsum(self.length_a[ids_a]), np.cumsum(sizes), side="right"), prepend=0)
+        n_b = np.array([len(b) for b in found_b], np.int64)
+        ids_b = np.fromiter(chain.from_iterable(found_b), np.int64, int(n_b.sum()))
+        whole = sum_runs(self.length_b[ids_b], starts_of(n_b)) == sizes
+        if not whole.all() or b"".join(map(self.bytes_b.__getitem__, ids_b.tolist())) != b"".join(texts):
+            whole = np.array([t == b"".join(map(self.bytes_b.__getitem__, b)) for t, b in zip(texts, found_b)])
+            ids_a, ids_b = ids_a[np.repeat(whole, n_a)], ids_b[np.repeat(whole, n_b)]
+            n_a, n_b = n_a * whole, n_b * whole
         # All pieces lie end to end in both arrays, so an end names its piece as well.
-        ends, at_a, at_b = np.intersect1d(np.cumsum(self.length_a[ids_a]), np.cumsum(self.length_b[ids_b]),
-                                          assume_unique=True, return_indices=True)
-        links = np.searchsorted(at_a, np.cumsum(n_a)) - np.searchsorted(at_a, np.cumsum(n_a) - n_a)
-        text_a, text_b = list(map(str, ids_a.tolist())), list(map(str, ids_b.tolist()))
-        from_a, from_b = np.append(0, at_a[:-1] + 1).tolist(), np.append(0, at_b[:-1] + 1).tolist()
-        groups = [f"{','.join(text_a[i : j + 1])}|{','.join(text_b[k : m + 1])}"
-                  for i, j, k, m in zip(from_a, at_a.tolist(), from_b, at_b.tolist())]
-        starts = starts_of(links).tolist()
-        self.groups += [";".join(groups[i:j]) for i, j in zip(starts[:-1], starts[1:])]
+        _, at_a, at_b = np.intersect1d(np.cumsum(self.length_a[ids_a]), np.cumsum(self.length_b[ids_b]),
+                                       assume_unique=True, return_indices=True)
+        links = np.diff(np.searchsorted(at_a, np.cumsum(n_a)), prepend=0)
+        if self.strings:
+            self.groups += self.write(ids_a, at_a, ids_b, at_b, links)
         self.n_a, self.n_b = np.append(self.n_a, n_a), np.append(self.n_b, n_b)
         self.whole = np.append(self.whole, whole)
         return self.pairs.of(ids_a[at_a].astype(np.uint64) << np.uint64(32) | ids_b[at_b].astype(np.uint64)), links
 
+    def write(self, ids_a: np.ndarray, at_a: np.ndarray, ids_b: np.ndarray, at_b: np.ndarray, links: np.ndarray) -> list[bytes]:
+        """The groups of each piece; ``at_a`` and ``at_b`` are the last tokens of each group, ``links`` their number per piece."""
+        codes = np.zeros(len(ids_a) + len(ids_b), np.int64)
+        # In the order written, A's half of a group comes after all earlier groups, B's half after A's.
+        i, j = np.arange(len(ids_a)), np.arange(len(ids_b))
+        group = np.searchsorted(at_a, i)
+        codes[i + np.append(0, at_b + 1)[group]] = 2 * ids_a + np.isin(i, at_a, assume_unique=True)
+        place_b = j + at_a[np.searchsorted(at_b, j)] + 1
+        codes[place_b] = 2 * (len(self.length_a) + ids_b) + np.isin(j, at_b, assume_unique=True)
+        written = list(map(self.strings.__getitem__, codes.tolist()))
+        ends = np.append(0, at_a + at_b + 2)[np.cumsum(links)].tolist()
+        return [b"".join(written[i:j]) for i, j in zip([0, *ends], ends)]
+
     def texts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Blocks of documents with the numbers of their pieces and where each document's begin.
         A document without text, or with a piece that isn't whole, has none."""
@@ -222,11 +264,12 @@ def align_tokens(docs: DataFrame, definition_path: str | None = None, model_path
         definition = f.read()
     with open(model_path or os.path.join(folder, "piece_bpe_32k.model"), "rb") as f:
         model = f.read()
-    pairs = PairNumbers(Vocabularies(definition, model).possible_pairs())
+    vocabularies = Vocabularies(definition, model)
+    pairs = PairNumbers(vocabularies.possible_pairs())
     size = len(pairs.keys)
 
     def count(batches):
-        table = AlignedPieces(Vocabularies(definition, model), pairs)
+        table = AlignedPieces(vocabularies, pairs)
         counts = np.zeros(size, np.int64)
         for _, numbers, _ in table.texts(batches):
             times = np.bincount(numbers, minlength=len(table.lengths))
@@ -245,7 +288,7 @@ def align_tokens(docs: DataFrame, definition_path: str | None = None, model_path
     best = total == highest[id_b]
 
     def look_up(batches):
-        table = AlignedPieces(Vocabularies(definition, model), pairs)
+        table = AlignedPieces(vocabularies, pairs, written=True)
         for rows, numbers, starts in table.texts(batches):
             links = starts_of(table.lengths)
             per_piece = {"n_a": table.n_a, "n_b": table.n_b, "n_groups": table.lengths, "n_links": table.lengths,
@@ -253,7 +296,7 @@ def align_tokens(docs: DataFrame, definition_path: str | None = None, model_path
             groups = list(map(table.groups.__getitem__, numbers.tolist()))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": rows.column("doc_id"), **{name: sum_runs(of[numbers], starts) for name, of in per_piece.items()},
-                "groups_sha256": [hashlib.sha256(";".join(groups[i:j]).encode()).hexdigest() if j > i else ""
+                "groups_sha256": [hashlib.sha256(b"".join(groups[i:j])[:-1]).hexdigest() if j > i else ""
                                   for i, j in zip(starts[:-1].tolist(), starts[1:].tolist())],
             })
 

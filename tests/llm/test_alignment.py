@@ -50,7 +50,7 @@ def aligned_by_definition(texts: list[str | None]) -> list[tuple]:
 
 ODD_TEXTS = [None, "", " ", "  ", "\n", "a", " a  b ", "x▁y and more", "<|endoftext|> <s> </s> <unk> <0x0A>", "tab\there\r\nnext",
              "日本語のテキスト と 한국어", "naïve café ÅÄÖ", "🙂🙂 👩‍👩‍👧", " no break 　wide", "\x00 nul \x1c sep",
-             "don't we'll I'd", "12345 6,789.00", "a" * 3000, "word " * 500, "́combining é", "don't we'll I'd"]
+             "don't we'll I'd", "12345 6,789.00", "a" * 3000, "word " * 500, "gap" + " " * 500_000 + "end", "x \n" * 900, "́combining é", "don't we'll I'd"]
 
 
 def test_alignment_equals_whole_texts(spark, data_root):
