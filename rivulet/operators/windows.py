@@ -8,7 +8,9 @@ offset (also negative) and stays in generated code; results carry
 Lateness follows a recorded stream: rows are taken in arrival order
 (``seq``), ``M`` is the largest event time among rows that arrived strictly
 earlier, and a window ``w`` no longer accepts a row once
-``end(w) <= M - delay``.
+``end(w) <= M - delay``. Rows are never sorted for this: each window has one
+last arrival number that it still accepts, the smallest one among rows at or
+after ``end(w) + delay`` (:func:`window_cutoffs`).
 """
 
 from __future__ import annotations
@@ -19,10 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.ordered import add_order_bucket, prior_max
+from rivulet.session import staged
 
 SECOND = 1000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
+DAY = 24 * HOUR
 
 
 def to_ts(ms: str | Column) -> Column:
@@ -62,25 +66,49 @@ def with_progress(df: DataFrame, seq_col: str = "seq", ts_col: str = "ts_ms",
     return prior_max(df, seq_col, ts_col, out=out)
 
 
-def accepted(end_col: str, delay_ms: int, progress_col: str = "_progress") -> Column:
-    """True when a window ending at ``end_col`` still accepts the row."""
-    m = F.col(progress_col)
-    return m.isNull() | (F.col(end_col) > m - F.lit(delay_ms))
+def window_cutoffs(df: DataFrame, size_ms: int, slide_ms: int | None, delay_ms: int, offset_ms: int = 0,
+                   seq_col: str = "seq", ts_col: str = "ts_ms") -> DataFrame:
+    """The last arrival number that each window still accepts: ``_we`` and ``_last_seq``.
+
+    A row closes all windows that end ``delay_ms`` or more before it, so the
+    first one to close a window is found by carrying the smallest arrival number
+    backwards over window ends. There is one row per window that holds rows or was
+    the latest to be closed by one; ``_last_seq`` is null where none closes it. The
+    table grows with the time span, not with traffic. It is written down first, so
+    that its size is known: Spark sends a small one to all tasks and shuffles for
+    a large one.
+    """
+    slide = slide_ms or size_ms
+    rows = df.select(F.col(seq_col).alias("_s"), F.col(ts_col).alias("_t"))
+    held = assign_windows(rows, "_t", size_ms, slide, offset_ms).select("_we", F.lit(None).cast("long").alias("_s"))
+    passed = F.col("_t") - F.lit(delay_ms)
+    closed = rows.select((passed - F.pmod(passed - F.lit(size_ms + offset_ms), F.lit(slide))).alias("_we"), "_s")
+    ends = held.union(closed).groupBy("_we").agg(F.min("_s").alias("_s")).withColumn("_day", F.floor(F.col("_we") / DAY))
+    days = ends.groupBy("_day").agg(F.min("_s").alias("_s"))
+    later_days = days.select("_day", F.min("_s").over(
+        Window.orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)).alias("_later"))
+    same_day = F.min("_s").over(Window.partitionBy("_day").orderBy(F.desc("_we")))
+    found = ends.withColumn("_s", same_day).join(later_days, "_day")
+    return staged(found.select("_we", F.least("_s", "_later").alias("_last_seq")), "cutoffs")
 
 
 def windowed_rows(df: DataFrame, size_ms: int, slide_ms: int | None = None, delay_ms: int | None = None,
                   offset_ms: int = 0, seq_col: str = "seq", ts_col: str = "ts_ms") -> DataFrame:
     """Rows in their windows (``_ws``, ``_we``), keeping only (row, window)
     pairs that arrived before the window closed when ``delay_ms`` is given.
-    Progress that :func:`with_progress` added before is used as it is."""
-    if delay_ms is not None and "_progress" not in df.columns:
-        df = with_progress(df, seq_col, ts_col)
+    Rows that advance time but don't count are filtered out of the result."""
     rows = assign_windows(df, ts_col, size_ms, slide_ms, offset_ms)
     if delay_ms is not None:
-        rows = rows.where(accepted("_we", delay_ms)).drop("_progress")
+        cutoffs = window_cutoffs(df, size_ms, slide_ms, delay_ms, offset_ms, seq_col, ts_col)
+        rows = rows.join(cutoffs, "_we").where(~closed_before(seq_col)).drop("_last_seq")
     return rows
 
 
+def closed_before(seq_col: str = "seq") -> Column:
+    """True when a row joined with :func:`window_cutoffs` reached its window after it closed."""
+    return F.coalesce(F.col(seq_col) > F.col("_last_seq"), F.lit(False))
+
+
 def window_bounds(start: str = "_ws", end: str = "_we") -> list[Column]:
     return [to_ts(start).alias("window_start"), to_ts(end).alias("window_end")]
 
@@ -88,8 +116,8 @@ def window_bounds(start: str = "_ws", end: str = "_we") -> list[Column]:
 def window_counts(df: DataFrame, keys: Sequence[str], size_ms: int, slide_ms: int | None = None,
                   delay_ms: int | None = None, offset_ms: int = 0, ts_col: str = "ts_ms",
                   seq_col: str = "seq") -> DataFrame:
-    """Rows per (window, keys): ``keys..., window_start, window_end, cnt``."""
-    rows = windowed_rows(df, size_ms, slide_ms, delay_ms, offset_ms, seq_col, ts_col)
+    """Rows per (window, keys): ``keys..., window_start, window_end, cnt``. Rows with a null key don't count."""
+    rows = windowed_rows(df, size_ms, slide_ms, delay_ms, offset_ms, seq_col, ts_col).dropna(subset=list(keys))
     counts = rows.groupBy("_ws", "_we", *keys).agg(F.count(F.lit(1)).alias("cnt"))
     return counts.select(*keys, *window_bounds(), "cnt")
 

@@ -12,7 +12,7 @@ tables registered as views; tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators import windows as W
@@ -26,16 +26,15 @@ def _clicks_with_url(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "visits").where(F.col("url").isNotNull()).select("seq", "url", "ts_ms")
 
 
-def _clicks_with_progress(spark: SparkSession, folder: str) -> DataFrame:
-    """Clicks with a URL and the progress of event time before them. Clicks
-    without one are not counted, but do advance it."""
-    return W.with_progress(load(spark, folder, "visits").select("seq", "url", "ts_ms")).where(F.col("url").isNotNull())
+def _all_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks for URL counts. Those without a URL are not counted, but do advance event time."""
+    return load(spark, folder, "visits").select("seq", "url", "ts_ms")
 
 
 def hop_top_urls(spark: SparkSession, folder: str, size_ms: int = 10_000, slide_ms: int = 5_000,
                  delay_ms: int = 2_000, n: int = 2) -> DataFrame:
     """The ``n`` most viewed URLs in every sliding window, ties by URL."""
-    counts = W.window_counts(_clicks_with_progress(spark, folder), ["url"], size_ms, slide_ms, delay_ms)
+    counts = W.window_counts(_all_clicks(spark, folder), ["url"], size_ms, slide_ms, delay_ms)
     ranked = W.top_n(counts, ["window_start"], [F.desc("cnt"), F.asc("url")], n)
     return ranked.select("window_start", "window_end", "url", "cnt", "rn")
 
@@ -53,7 +52,7 @@ FROM r WHERE rn <= 2
 
 def url_view_counts(spark: SparkSession, folder: str, size_ms: int = 10_000, delay_ms: int = 2_000) -> DataFrame:
     """Views per URL per tumbling window."""
-    counts = W.window_counts(_clicks_with_progress(spark, folder), ["url"], size_ms, None, delay_ms)
+    counts = W.window_counts(_all_clicks(spark, folder), ["url"], size_ms, None, delay_ms)
     return counts.select("url", "cnt", "window_start", "window_end")
 
 
@@ -157,7 +156,7 @@ def early_fire_counts(spark: SparkSession, folder: str, size_ms: int = 10_000, t
     (url, window) and each count is expanded over its run of ticks up to the
     next change or the window end.
     """
-    rows = W.windowed_rows(_clicks_with_progress(spark, folder), size_ms, None, delay_ms)
+    rows = W.windowed_rows(_all_clicks(spark, folder), size_ms, None, delay_ms).where(F.col("url").isNotNull())
     fire = rows.withColumn("_fire", W.floor_to("ts_ms", tick_ms) + F.lit(tick_ms))
     per_tick = fire.groupBy("url", "_ws", "_we", "_fire").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("url", "_ws").orderBy("_fire")
@@ -181,13 +180,18 @@ GROUP BY f.url, f.ws, f.fire
 """
 
 
+def _routed(spark: SparkSession, folder: str, size_ms: int, delay_ms: int) -> tuple[DataFrame, Column]:
+    """Clicks with a URL in their windows, and whether they came after the window was given up."""
+    clicks = _all_clicks(spark, folder)
+    rows = W.assign_windows(clicks, "ts_ms", size_ms).join(W.window_cutoffs(clicks, size_ms, None, delay_ms), "_we")
+    return rows.where(F.col("url").isNotNull()), W.closed_before()
+
+
 def late_data_routing(spark: SparkSession, folder: str, size_ms: int = 10_000, delay_ms: int = 2_000,
                       lateness_ms: int = 60_000) -> DataFrame:
     """URL counts per window where rows up to ``lateness_ms`` late still count
     and later rows are counted apart as ``too_late``."""
-    rows = _clicks_with_progress(spark, folder)
-    rows = W.assign_windows(rows, "ts_ms", size_ms)
-    too_late = F.col("_progress").isNotNull() & (F.col("_we") + F.lit(lateness_ms) <= F.col("_progress") - F.lit(delay_ms))
+    rows, too_late = _routed(spark, folder, size_ms, delay_ms + lateness_ms)
     agg = rows.groupBy("url", "_ws", "_we").agg(
         F.count(F.when(~too_late, F.lit(1))).alias("cnt"),
         F.count(F.when(too_late, F.lit(1))).alias("too_late"))
@@ -207,8 +211,7 @@ FROM w GROUP BY url, ws
 def late_rows(spark: SparkSession, folder: str, size_ms: int = 10_000, delay_ms: int = 2_000,
               lateness_ms: int = 60_000) -> DataFrame:
     """The separate output of :func:`late_data_routing`: the too-late rows themselves."""
-    rows = W.assign_windows(_clicks_with_progress(spark, folder), "ts_ms", size_ms)
-    too_late = F.col("_progress").isNotNull() & (F.col("_we") + F.lit(lateness_ms) <= F.col("_progress") - F.lit(delay_ms))
+    rows, too_late = _routed(spark, folder, size_ms, delay_ms + lateness_ms)
     return rows.where(too_late).select("seq", "url", "ts_ms", *W.window_bounds())
 
 

@@ -44,6 +44,19 @@ def test_window_count_scan_is_pruned_and_filtered(spark, data_root):
     assert "ReadSchema: struct<url:string,ts_ms:bigint>" in plan
 
 
+LATENESS_REPORTS = ["hop_top_urls", "url_view_counts", "window_uv", "window_pv_per_uv", "hop_pv_per_uv", "window_avg_time",
+                    "early_fire_counts", "late_data_routing", "late_rows"]
+
+
+@pytest.mark.parametrize("name", LATENESS_REPORTS)
+def test_lateness_sorts_no_clicks(spark, data_root, name):
+    plan = _plan(getattr(window_reports, name)(spark, os.path.join(data_root, "sf0.01")))
+    # Deepest first: between the scan of the clicks and the first aggregate there is neither a sort nor a shuffle.
+    below = plan.split("HashAggregate")[-1] if name != "late_rows" else plan
+    assert "visits.parquet" in below
+    assert "Sort" not in below and "hashpartitioning" not in below and "BroadcastHashJoin" in below
+
+
 def test_hot_user_is_spread(spark):
     # Made-up clicks: one user holds half of all rows.
     rows = [(i, "hot" if i % 2 == 0 else f"u{i % 97}", f"./p{i % 5}", 1_000 * i) for i in range(4_000)]
