@@ -410,9 +410,8 @@ def start_click_log_relay(log: DataFrame, source_topic: str, checkpoint: str, pa
 
 
 # Per-user processors below keep a small state per user in the query's state
-# store (so it survives restarts) and handle each micro-batch's rows of a
-# user in order. Rows arriving after later rows of an earlier micro-batch are
-# taken in arrival order.
+# store (so it survives restarts) and take rows in arrival order. Jobs that need
+# event-time order are in rivulet.streaming.ordered.
 
 PREVIOUS_EVENT_SCHEMA = "user_name string, seq long, url string, prev_url string, prev_seq long"
 
@@ -465,76 +464,6 @@ def start_user_url_count_changelog(clicks: DataFrame, path: str, checkpoint: str
     return _start(out, path, checkpoint, lambda b: b, available_now=available_now)
 
 
-LOGIN_MATCH_SCHEMA = "user_name string, first_seq long, first_ts_ms long, second_ts_ms long, third_ts_ms long"
-
-
-def _failed_runs(run: int):
-    def detect(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["ts_ms", "seq"], kind="stable")
-        seqs, times = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
-        out = []
-        for seq, ts, kind in zip(rows["seq"], rows["ts_ms"], rows["event_type"]):
-            if kind == "fail":
-                seqs, times = (seqs + [int(seq)])[-run:], (times + [int(ts)])[-run:]
-                if len(seqs) == run:
-                    out.append((seqs[0], *times))
-            else:
-                seqs, times = [], []
-        state.update((seqs, times))
-        yield pd.DataFrame(out, columns=["first_seq", "first_ts_ms", "second_ts_ms", "third_ts_ms"]).assign(
-            user_name=key[0])[["user_name", "first_seq", "first_ts_ms", "second_ts_ms", "third_ts_ms"]]
-    return detect
-
-
-def start_login_fail_detect(logins: DataFrame, path: str, checkpoint: str, horizon: str | None = None,
-                            available_now: bool = True) -> StreamingQuery:
-    """Three adjacent failed logins per user, each match emitted once. The
-    current run of failures (its last two attempts) is kept per user, so a
-    run continues across micro-batches and restarts. Repeated deliveries
-    count once (see :func:`once`)."""
-    unique = once(logins, ["seq"], horizon).select("user_name", "seq", "event_type", "ts_ms")
-    out = unique.groupBy("user_name").applyInPandasWithState(
-        _failed_runs(3), LOGIN_MATCH_SCHEMA, "seqs array<long>, times array<long>", "append",
-        GroupStateTimeout.NoTimeout)
-    return _start(out, path, checkpoint, lambda b: b, available_now=available_now)
-
-
-PREVIOUS_ACTION_SCHEMA = "seq long, user_name string, prev_action string, action string, ts_ms long"
-
-
-def _previous_action(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["ts_ms", "seq"], kind="stable")
-    last = state.get[0] if state.exists else None
-    prev = [last] + rows["action"].tolist()[:-1]
-    state.update((rows["action"].iloc[-1],))
-    yield pd.DataFrame({"seq": rows["seq"].to_numpy(), "user_name": key[0], "prev_action": prev,
-                        "action": rows["action"].to_numpy(), "ts_ms": rows["ts_ms"].to_numpy()})
-
-
-def start_behavior_rule_match(actions: DataFrame, rules_path: str, path: str, checkpoint: str,
-                              horizon: str | None = None, available_now: bool = True) -> StreamingQuery:
-    """Alerts for two-step behaviour rules over an action stream.
-
-    Each user's previous action is kept in state across micro-batches. The
-    rule table at ``rules_path`` is read again for every micro-batch, so a
-    rule published there applies from its ``valid_from_ms``.
-    """
-    from rivulet.operators.joins import as_of_lookup
-
-    unique = once(actions, ["seq"], horizon).select("user_name", "seq", "action", "ts_ms")
-    paired = unique.groupBy("user_name").applyInPandasWithState(
-        _previous_action, PREVIOUS_ACTION_SCHEMA, "last_action string", "append", GroupStateTimeout.NoTimeout)
-
-    def alerts(batch: DataFrame) -> DataFrame:
-        rules = batch.sparkSession.read.parquet(rules_path)
-        ruled = as_of_lookup(batch, "ts_ms", rules, "valid_from_ms", ["rule_id"], ["action1", "action2"])
-        hit = (F.col("prev_action") == F.col("v_action1")) & (F.col("action") == F.col("v_action2"))
-        return ruled.where(hit).select("seq", "user_name", "prev_action", "action",
-                                       F.col("v_rule_id").alias("rule_id"))
-
-    return _start(paired, path, checkpoint, alerts, available_now=available_now)
-
-
 def start_session_count(clicks: DataFrame, path: str, checkpoint: str, gap: str = "5 seconds",
                         delay: str = "2 seconds", available_now: bool = True) -> StreamingQuery:
     """Clicks per user session (a session ends after ``gap`` without a click),

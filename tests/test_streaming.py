@@ -21,6 +21,7 @@ from rivulet.plans import log_reports as L
 from rivulet.plans import row_jobs as R
 from rivulet.plans import running_reports as U
 from rivulet.streaming import jobs as S
+from rivulet.streaming import ordered as O
 
 
 @pytest.fixture(scope="module")
@@ -299,26 +300,51 @@ def test_changelog_stream(spark, src):
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
 
 
-def test_login_fail_stream(spark, src):
+def _with_end(frame: pd.DataFrame, **end) -> pd.DataFrame:
+    """Rows in arrival order and a last one, a day after all others, that the watermark follows."""
+    last = {c: [end.get(c)] for c in frame.columns} | {"ts_ms": [int(frame.ts_ms.max()) + 86_400_000]}
+    return pd.concat([frame, pd.DataFrame(last)], ignore_index=True)
+
+
+def test_login_fail_stream_in_arrival_order(spark, src):
     from rivulet.plans.pairings import login_fail_detect
 
-    logins, split = _sorted_parts(src, "logins", ["ts_ms", "seq"])
-    got = _run_in_two_parts(spark, logins, split, S.start_login_fail_detect).drop("batch_id")
+    logins = pd.read_parquet(f"{src}/logins.parquet").sort_values("seq")
+    assert not logins.ts_ms.is_monotonic_increasing
+    late = lambda s, out, ck: O.start_login_fail_detect(s, out, ck, delay="3 hours")
+    got = S.read_output(spark, _in_four_batches(spark, _with_end(logins, seq=0, user_name="~end"), late))
     want = login_fail_detect(spark, src)
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
 
 
-def test_behavior_rule_match_stream(spark, src):
+def test_behavior_rule_match_stream_in_arrival_order(spark, src):
     from rivulet.plans.pairings import behavior_rule_match
 
-    actions, split = _sorted_parts(src, "user_actions", ["ts_ms", "seq"])
-    rules = f"{src}/action_rules.parquet"
-    got = _run_in_two_parts(spark, actions, split,
-                            lambda s, out, ck: S.start_behavior_rule_match(s, rules, out, ck)).drop("batch_id")
+    actions = pd.read_parquet(f"{src}/user_actions.parquet").sort_values("seq")
+    late = lambda s, out, ck: O.start_behavior_rule_match(s, f"{src}/action_rules.parquet", out, ck, delay="3 hours")
+    got = S.read_output(spark, _in_four_batches(spark, _with_end(actions, seq=0, user_name="~end"), late))
     want = behavior_rule_match(spark, src)
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
 
 
+def test_payment_reconcile_repeated_stream(spark, src):
+    from rivulet.plans.pairings import payment_reconcile_repeated
+
+    app = pd.read_parquet(f"{src}/app_payments.parquet").assign(status=None)
+    provider = pd.read_parquet(f"{src}/provider_payments.parquet")
+    # Both feeds in one, in time order but for a few seconds; the job reads each from it.
+    feed = pd.concat([app, provider])[["order_id", "source", "ts_ms"]]
+    feed = feed.iloc[(feed.ts_ms + feed.order_id.str[-2:].astype(int) * 400).argsort(kind="stable")]
+    ends = [_with_end(feed, order_id="~end", source=s).tail(1) for s in ("app", "third-party")]
+
+    def start(s, out, ck):
+        return O.start_payment_reconcile_repeated(s.where("source = 'app'"), s.where("source != 'app'"), out, ck)
+
+    got = S.read_output(spark, _in_four_batches(spark, pd.concat([feed, *ends], ignore_index=True), start))
+    want = payment_reconcile_repeated(spark, src)
+    assert Counter(tuple(r) for r in got.where("order_id != '~end'").collect()) == Counter(tuple(r) for r in want.collect())
+
+
 def test_session_count_stream(spark, src):
     from rivulet.plans.click_reports import session_count
 
