@@ -21,6 +21,7 @@ from rivulet.plans import log_reports as L
 from rivulet.plans import row_jobs as R
 from rivulet.plans import running_reports as U
 from rivulet.streaming import jobs as S
+from rivulet.streaming import kept_tables as K
 from rivulet.streaming import ordered as O
 
 
@@ -345,6 +346,47 @@ def test_payment_reconcile_repeated_stream(spark, src):
     assert Counter(tuple(r) for r in got.where("order_id != '~end'").collect()) == Counter(tuple(r) for r in want.collect())
 
 
+@pytest.mark.parametrize("parts", ["sorted", "few late"])
+def test_late_data_routing_stream(spark, src, parts):
+    from rivulet.plans.window_reports import late_data_routing, late_rows
+
+    clicks = pd.read_parquet(f"{src}/visits.parquet").sort_values("seq").reset_index(drop=True)
+    if parts == "few late":
+        # Made up from the first clicks: one URL, and times up to two minutes behind those of earlier arrivals.
+        clicks = clicks.head(400).assign(url="./a", ts_ms=lambda c: 10**12 + c.index * 700 - c.seq % 7 * 20_000)
+    clicks = _with_end(clicks, seq=int(clicks.seq.max()) + 1, user_name="~end")
+
+    def start(stream, out, ck):
+        return K.start_late_data_routing(stream, f"{out}/counts", f"{out}/late", f"{out}/state", ck)
+
+    out = _in_four_batches(spark, clicks, start)
+    d = tempfile.mkdtemp(prefix="rivulet-stream-")
+    clicks.to_parquet(f"{d}/visits.parquet")
+    key = ["url", "window_start", "window_end"]
+    last = S.read_output(spark, f"{out}/counts").groupBy(*key).agg(F.max("cnt").alias("cnt"))
+    want = late_data_routing(spark, d).where("cnt > 0").select(*key, "cnt")
+    assert Counter(tuple(r) for r in last.collect()) == Counter(tuple(r) for r in want.collect())
+    late = S.read_output(spark, f"{out}/late")
+    assert Counter(tuple(r) for r in late.collect()) == Counter(tuple(r) for r in late_rows(spark, d).collect())
+    assert parts == "sorted" or late.count() and S.read_output(spark, f"{out}/counts").count() > last.count()
+
+
+def test_history_join_stream(spark, src):
+    from rivulet.plans.pairings import history_join_actions
+
+    sides = [pd.read_parquet(f"{src}/{t}.parquet").assign(side=t)[["side", "user_name", "seq", "ts_ms"]]
+             for t in ("user_actions", "visits")]
+    feed = pd.concat(sides).sort_values("seq", kind="stable")
+
+    def start(s, out, ck):
+        return K.start_history_join(s.where("side = 'user_actions'"), s.where("side = 'visits'"), f"{out}/pairs", f"{out}/history", ck)
+
+    got = S.read_output(spark, _in_four_batches(spark, feed, start) + "/pairs")
+    want = history_join_actions(spark, src)
+    assert got.columns == want.columns and got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+
+
 def test_session_count_stream(spark, src):
     from rivulet.plans.click_reports import session_count
 
