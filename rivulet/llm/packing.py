@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.pieces import PieceTable, spaced_pieces
 from rivulet.llm.text import starts_of, text_blocks
+from rivulet.llm.word_tokens import WordTokens
 from rivulet.sources.tables import load
 
 CAPACITY = 4096
@@ -116,17 +117,7 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
         definition = f.read()
 
     def run(batches):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition)
-
-        def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            found = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-            lengths = np.array([len(i) for i in found], np.int64)
-            return np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum())), lengths
-
-        table, packer = PieceTable(encode), Packer(TaskContext.get().partitionId())
+        table, packer = PieceTable(WordTokens(definition).encode), Packer(TaskContext.get().partitionId())
         for rows, texts in text_blocks(batches):
             pieces = [spaced_pieces(t.decode()) for t in texts]
             numbers = table.numbers([p for text in pieces for p in text])
