@@ -1,14 +1,14 @@
 """Near-duplicate documents by a multi-index Hamming join of MinHash signatures.
 
-A document's signature has 28 MinHash values of 16 bits. Two documents whose
-signatures differ in at most 13 values are candidates. The signature is split
-into 7 chunks of 4 values, so by the pigeonhole principle at least one chunk of
-such a pair differs in at most one value: each chunk is looked up four times,
-every time without one of its values. All pairs within the distance meet.
-
-At a shingle similarity of 0.8 signatures differ in 6 values on average, and no
-chunk matches in one pair of 150,000. Candidates are confirmed on the full
-shingle sets.
+A document's signature has 28 MinHash values of 16 bits. It is split into 7 chunks
+of 4 values. If two signatures differ in at most 13 values, then by the pigeonhole
+principle at least one chunk differs in at most one: each chunk is looked up four
+times, every time without one of its values. All pairs within that distance meet.
+
+Pairs that differ in up to 17 values meet as well if one chunk agrees well enough,
+and are candidates too. At a shingle similarity of 0.8 signatures differ in 6 values
+on average; no chunk matches in one pair of 150,000, and over 17 values differ in one
+of two million. Candidates are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.groups import across, block_pairs, edges_of, map_pairs, shared_buckets
@@ -27,7 +27,12 @@ from rivulet.sources.tables import load
 
 CHUNKS, CHUNK_VALUES = 7, 4
 VALUES = CHUNKS * CHUNK_VALUES
-DISTANCE = 2 * CHUNKS - 1
+
+#: Values in which the signatures of candidates may differ.
+DISTANCE = 17
+
+#: Numbers of 64 bits in the bitmap of candidates. It has the same size for any number of documents.
+BITMAP_WORDS = 1 << 18
 
 #: Rows of a block when signatures and when full texts are compared, and rows up
 #: to which small groups of signatures are compared in one step.
@@ -140,10 +145,27 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def possible_members(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose ``doc_id`` isn't the ``node`` of a row of ``ids``.
+
+    Each id sets one bit of a bitmap that all tasks get (at most ``BITMAP_WORDS``
+    rows). Rows whose bit another id has set stay too, so a join must follow; it
+    only has fewer texts to move.
+    """
+    def place(c: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(c).cast("long")), F.lit(64 * BITMAP_WORDS))
+
+    bits = ids.select(place("node").alias("at")).groupBy(F.floor(F.col("at") / 64).alias("_word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(at % 64 as int))")).alias("_bits"))
+    placed = docs.withColumn("_at", place("doc_id")).withColumn("_of", F.floor(F.col("_at") / 64))
+    return placed.join(F.broadcast(bits), F.col("_of") == F.col("_word")) \
+        .filter("getbit(_bits, cast(_at % 64 as int)) = 1").select(*docs.columns)
+
+
 def confirmed_edges(docs: DataFrame, candidates: DataFrame, width: int, percent: int) -> DataFrame:
     """Edges between documents of one candidate component whose full shingle sets are similar enough."""
     counted = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    rows = docs.select(F.col("doc_id").cast("long"), "text").join(
+    rows = possible_members(docs.select(F.col("doc_id").cast("long"), "text"), candidates).join(
         candidates.join(counted, "component").withColumnRenamed("node", "doc_id"), "doc_id")
 
     def compare(table: pa.Table) -> pa.RecordBatch:
