@@ -31,6 +31,10 @@ LETTER_BITS = 7
 
 UNKNOWN = "und"
 
+#: Texts of this many characters in a learned language have at least this cosine with it.
+#: Shorter ones hold too few n-grams to tell.
+LONG_TEXT, LEAST_SCORE = 200, 0.5
+
 
 def letter_codes() -> np.ndarray:
     """Number of each code point: 0 for anything but a letter, which separates words."""
@@ -59,13 +63,14 @@ def gram_vectors(grams: np.ndarray, letters: np.ndarray) -> np.ndarray:
 
 
 def gram_counts(texts: list[bytes], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text number, n-gram, count) of all whole texts; runs of non-letters count as one boundary."""
-    strings = [t.decode() for t in texts]
-    points = np.frombuffer(" ".join(strings).encode("utf-32-le"), np.uint32)
-    owner = np.repeat(np.arange(len(texts)), [len(s) + 1 for s in strings])[: len(points)]
+    """(text number, n-gram, count) of all whole texts. Runs of non-letters count as one
+    boundary, and every text has one on each side, whatever texts lie beside it."""
+    strings = [f" {t.decode()} " for t in texts]
+    points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
+    owner = np.repeat(np.arange(len(texts)), [len(s) for s in strings])
     code = codes[points].astype(np.int64)
     keep = np.ones(len(code), bool)
-    keep[1:] = (code[1:] > 0) | (code[:-1] > 0)
+    keep[1:] = (code[1:] > 0) | (code[:-1] > 0) | (owner[1:] != owner[:-1])
     code, owner = code[keep], owner[keep]
     if len(code) < LETTERS:
         return (np.zeros(0, np.int64),) * 3
@@ -129,7 +134,8 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     """The most alike language of every whole text.
 
     Returns ``doc_id``, ``lang_pred``, ``score`` (the cosine with the
-    prototype, 0 to 1) and ``has_letter``. A null text and one without letters
+    prototype, 0 to 1) and ``in_language``: false for a text without letters, and
+    for a long one that is like none of the languages. A null text and one without letters
     give ``und`` and 0, as does every text when there is no prototype. Equal
     cosines go to the first language in code-point order. Only the text is
     looked at.
@@ -152,11 +158,11 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
                 "doc_id": rows.column("doc_id"),
                 "lang_pred": [names[b] if k else UNKNOWN for b, k in zip(best, known)],
                 "score": np.where(known, score, 0.0).astype(float),
-                "has_letter": has_letter,
+                "in_language": has_letter & ((score >= LEAST_SCORE) | ([len(t) < LONG_TEXT for t in texts]) | (not names)),
             })
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, lang_pred string, score double, has_letter boolean")
+        run, "doc_id long, lang_pred string, score double, in_language boolean")
 
 
 def held_out(folds: int = 3, fold: int = 1) -> Column:

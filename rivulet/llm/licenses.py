@@ -180,11 +180,12 @@ class Automaton:
 
 def phrase_places(joined: bytes, phrase: bytes) -> list[int]:
     """The word numbers at which ``phrase`` starts in words joined, and enclosed, by spaces."""
-    places, at = [], joined.find(phrase)
+    places, word, last, at = [], 0, 0, joined.find(phrase)
     while at >= 0:
-        places.append(at)
-        at = joined.find(phrase, at + 1)
-    return [joined.count(b" ", 0, p) for p in places]
+        word += joined.count(b" ", last, at)
+        places.append(word)
+        last, at = at, joined.find(phrase, at + 1)
+    return places
 
 
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None) -> DataFrame:

@@ -230,7 +230,8 @@ def mixed_documents(docs: DataFrame, seed: int = 10) -> DataFrame:
     A document taken twice appears twice. The document at which a source reaches
     its target is taken whole, so a source exceeds it by less than one document.
     """
-    taken = mix(docs, seed).select("row_key")
+    key = "_".join(["row_key", *docs.columns])  # unlike any column of docs
+    taken = mix(docs, seed).select(F.col("row_key").alias(key))
     # Rows that share a key are alike, so one of them stands for all copies taken.
-    once = docs.withColumn("row_key", row_key(docs)).dropDuplicates(["row_key"])
-    return once.join(taken, "row_key").select(*docs.columns)
+    once = docs.withColumn(key, row_key(docs)).dropDuplicates([key])
+    return once.join(taken, key).select(*docs.columns)

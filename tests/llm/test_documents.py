@@ -318,3 +318,31 @@ def test_empty_tables(empty):
     assert token_counts.count_tokens(empty).count() == 0
     assert licenses.scan_licenses(empty).count() == 0
     assert context_trees.score_texts(empty.withColumn("training", F.lit(True))).count() == 0
+
+
+def test_language_vectors_do_not_depend_on_neighbours():
+    import numpy as np
+
+    codes, letters = language.letter_codes(), language.letter_vectors()
+    texts = [b"ab", b"", b"a", b"12 ab cd!", "é b".encode(), b"ab"]
+    together = language.text_vectors(texts, codes, letters)
+    for text, vector in zip(texts, together):
+        assert np.array_equal(language.text_vectors([text], codes, letters)[0], vector)
+        assert vector.any() == any(c.isalpha() for c in text.decode())
+
+
+def test_many_license_phrases_in_a_long_text(spark):
+    n = 400_000
+    found = licenses.scan_licenses(spark.createDataFrame([(1, "cc by " * n)], "doc_id long, text string")).first()
+    assert (found.n_words, found.n_base, found.first_word, found.last_word) == (2 * n, n, 0, 2 * n - 2)
+
+
+def test_noise_is_in_no_language(spark, rows):
+    """Made-up noise: one word over and over, and encoded data. Without prototypes only texts without letters are."""
+    docs = spark.createDataFrame([(1, "hent " * 200), (2, "x9f3 q1z7 " * 80), (3, "hent"), (4, "12 !"), (5, None)], "doc_id long, text string")
+    learned = language.learn_prototypes(spark.createDataFrame(rows, SCHEMA))
+    found = {r.doc_id: r.in_language for r in language.identify(docs, learned).collect()}
+    assert found == {1: False, 2: False, 3: True, 4: False, 5: False}
+    assert {r.doc_id for r in language.identify(docs, {}).collect() if r.in_language} == {1, 2, 3}
+    prose = spark.createDataFrame([r for r in rows if r[1] and r[2] and len(set(r[1].split())) > 60], SCHEMA)
+    assert language.identify(prose, learned).filter("not in_language").count() == 0
