@@ -21,13 +21,17 @@ from rivulet.sources.tables import load
 
 def without(docs: DataFrame, verdicts: DataFrame, rejected: str) -> DataFrame:
     """The rows of ``docs`` that no verdict matching ``rejected`` names."""
-    gone = verdicts.filter(rejected).select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
+    name = "_".join(["gone", *docs.columns])  # unlike any column of docs
+    gone = verdicts.filter(rejected).select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(gone, F.col("doc_id") == F.col(name), "left_anti")
 
 
 def language_id(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove documents in no language: without text or without a letter, whether or not any document has a label."""
-    return without(docs, identify(docs, learn_prototypes(docs)), "not has_letter")
+    """Remove documents in no language: without a letter, or long and unlike every language that labels name.
+
+    Without any label only documents without a letter go.
+    """
+    return without(docs, identify(docs, learn_prototypes(docs)), "not in_language")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
