@@ -36,8 +36,8 @@ class WordTokens:
 
     def __init__(self, definition: str):
         self.definition, described = definition, json.loads(definition)
-        steps = [[part["type"] for part in (described[name] or {}).get(f"{name}s", ())] for name in ("normalizer", "pre_tokenizer")] \
-            if "normalizer" in described else []
+        steps = [[part["type"] for part in (described.get(name) or {}).get(parts, ())]
+                 for name, parts in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))]
         split = (described.get("pre_tokenizer") or {}).get("pretokenizers", [{}])[0].get("pattern", {}).get("Regex")
         self.encoder = None
         if described["model"].get("end_of_word_suffix") == "</w>" and split and \

@@ -18,9 +18,11 @@ def definition() -> str:
         return f.read()
 
 
-def agree(definition: str, texts: list[str]) -> None:
+def agree(definition: str, texts: list[str], fast: bool = True) -> None:
     library = Tokenizer.from_str(definition)
-    ids, lengths = WordTokens(definition).encode(texts)
+    tokens = WordTokens(definition)
+    assert bool(tokens.encoder) == fast
+    ids, lengths = tokens.encode(texts)
     want = [e.ids for e in library.encode_batch_fast(texts, add_special_tokens=False)]
     assert lengths.tolist() == [len(w) for w in want]
     assert ids.tolist() == [i for w in want for i in w]
@@ -44,4 +46,4 @@ def test_unusual_texts(definition):
 def test_other_kinds_of_vocabulary_go_to_the_library(definition):
     described = json.loads(definition)
     described["normalizer"] = None
-    agree(json.dumps(described), ["Some Text", "ÉTÉ", ""])
+    agree(json.dumps(described), ["Some Text", "ÉTÉ", ""], fast=False)
