@@ -161,3 +161,37 @@ def start_payment_reconcile_repeated(app: DataFrame, provider: DataFrame, path:
                            delay, "order_id string, status string, app_ts_ms long, provider_ts_ms long",
                            waiting_payments(wait_ms))
     return _start(found, path, checkpoint, lambda b: b, available_now=available_now)
+
+
+def counts_per_period(period_ms: int) -> Callable[[list[Row], object, int], Result]:
+    """A running count every ``period_ms`` from a key's first row on, also while nothing comes."""
+    def step(rows: list[Row], kept: list | None, mark: int) -> Result:
+        if not rows and not kept:
+            return [], None, None
+        tick, cnt = kept or (rows[0][0] + period_ms, 0)
+        found = []
+        for ts, _, _ in rows:
+            while tick < ts:
+                found.append((tick, cnt))
+                tick += period_ms
+            cnt += 1
+        while tick <= mark:
+            found.append((tick, cnt))
+            tick += period_ms
+        return found, [tick, cnt], tick
+    return step
+
+
+def start_periodic_user_pv(clicks: DataFrame, path: str, checkpoint: str, period_ms: int = 10_000, delay: str = "1 minute",
+                           available_now: bool = True) -> StreamingQuery:
+    """Each user's page views so far, every ``period_ms`` of event time from the
+    user's first click on.
+
+    A timer that sets itself again reports idle users too, as long as anyone
+    clicks. The counts and the next tick of each user survive restarts.
+    """
+    found = in_event_order(clicks, "user_name", "seq", F.lit(None).cast("string"), delay,
+                           "user_name string, tick_ms long, cnt long", counts_per_period(period_ms))
+    return _start(found, path, checkpoint,
+                  lambda b: b.select("user_name", F.timestamp_millis("tick_ms").alias("tick_ts"), "cnt"),
+                  available_now=available_now)

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rivulet.session import run_folder
 from rivulet.sources.tables import load
 from rivulet.streaming.jobs import read_output, start_top_urls
+from rivulet.streaming.kept_tables import LIVE_COUNT_SCHEMA, start_live_url_counts
 
 EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 DAY_MS = 86_400_000
@@ -52,6 +53,40 @@ def replay(clicks: DataFrame, batch: Column, start: Callable[[DataFrame, str, st
     return read_output(spark, output, schema)
 
 
+def live_url_counts(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """Every report of the live dashboard over the recorded clicks: a URL's count in
+    each 10 s window, every second while the window is open, and a corrected one
+    for each late click.
+
+    The recording is cut into about ``batches`` micro-batches of equal spans of
+    arrival numbers; the cuts don't change the reports.
+    """
+    clicks = load(spark, folder, "visits").select("seq", "url", "ts_ms")
+    low, high = clicks.agg(F.min("seq"), F.max("seq")).first()
+    if low is None:
+        return spark.createDataFrame([], LIVE_COUNT_SCHEMA)
+
+    def start(stream: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+        return start_live_url_counts(stream, output, f"{checkpoint}-late", f"{checkpoint}-counts", checkpoint)
+
+    batch = F.floor((F.col("seq") - F.lit(low)) / F.lit(max(1, -(-(high - low + 1) // batches))))
+    return replay(clicks, batch, start, LIVE_COUNT_SCHEMA)
+
+
+# A click counts from the first tick after both its own time and the stream's time when it came.
+LIVE_URL_COUNTS_SQL = """
+WITH p AS (SELECT url, ts_ms, max(ts_ms) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2000 AS mark
+           FROM visits QUALIFY url IS NOT NULL),
+w AS (SELECT url, ts_ms - (ts_ms % 10000 + 10000) % 10000 AS ws, greatest(ts_ms, coalesce(mark, ts_ms)) AS t FROM p),
+early AS (SELECT url, ws, k AS report, count(*) AS cnt FROM w, range(1, 11) r(k) WHERE t < ws + 1000 * k GROUP BY ALL),
+late AS (SELECT url, ws, row_number() OVER (PARTITION BY url, ws) AS i FROM w WHERE t >= ws + 10000 AND t < ws + 70000),
+reports AS (SELECT url, ws, report, cnt FROM early UNION ALL
+            SELECT l.url, l.ws, 10 + i, coalesce(e.cnt, 0) + i
+            FROM late l LEFT JOIN early e ON e.url = l.url AND e.ws = l.ws AND e.report = 10)
+SELECT url, epoch_ms(ws) AS window_start, epoch_ms(ws + 10000) AS window_end, report, cnt FROM reports
+"""
+
+
 def hop_top_urls_stream(spark: SparkSession, folder: str, every: int = 4 * 10**12, pause: int = 10**10) -> DataFrame:
     """The two most viewed URLs per 10 s window sliding by 5 s, as a stream over
     the recorded clicks reports them: once, when the window closes.

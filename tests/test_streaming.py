@@ -371,6 +371,33 @@ def test_late_data_routing_stream(spark, src, parts):
     assert parts == "sorted" or late.count() and S.read_output(spark, f"{out}/counts").count() > last.count()
 
 
+def test_periodic_user_pv_stream_reports_idle_users(spark, src):
+    from rivulet.plans.click_reports import periodic_user_pv
+
+    clicks = pd.read_parquet(f"{src}/visits.parquet").sort_values("seq").reset_index(drop=True)
+    # The last row takes the watermark exactly to the latest click.
+    end = pd.DataFrame({"seq": [10**9], "user_name": ["~end"], "url": [None], "ts_ms": [clicks.ts_ms.max() + 3 * 3_600_000]})
+    late = lambda s, out, ck: O.start_periodic_user_pv(s, out, ck, delay="3 hours")
+    got = S.read_output(spark, _in_four_batches(spark, pd.concat([clicks, end], ignore_index=True), late))
+    want = periodic_user_pv(spark, src)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+
+
+def test_live_url_counts_open_window_and_corrections(spark):
+    # Made-up clicks on one URL: two on time, one after the window's end, one far too late.
+    clicks = pd.DataFrame({"seq": range(1, 7), "user_name": "u", "url": ["./a", "./a", None, "./a", None, "./a"],
+                           "ts_ms": [500, 3_500, 15_000, 4_000, 100_000, 5_000]})
+
+    def start(stream, out, ck):
+        return K.start_live_url_counts(stream, f"{out}/reports", f"{out}/late", f"{out}/state", ck)
+
+    out = _in_four_batches(spark, clicks, start)
+    reports = sorted((r.report, r.cnt) for r in S.read_output(spark, f"{out}/reports").collect())
+    assert reports == [(1, 1), (2, 1), (3, 1), *((k, 2) for k in range(4, 11)), (11, 3)]
+    assert [r.seq for r in S.read_output(spark, f"{out}/late").collect()] == [6]
+
+
 def test_history_join_stream(spark, src):
     from rivulet.plans.pairings import history_join_actions
 
