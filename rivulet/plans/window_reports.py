@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators import windows as W
+from rivulet.operators.progress import completed_windows
 from rivulet.sources.tables import load
 
 # Largest event time among earlier arrivals, shared by the SQL below.
@@ -242,3 +243,24 @@ WITH w AS (SELECT url, ts_ms, ts_ms - ((ts_ms + 28800000) % 300000 + 300000) % 3
 SELECT url, epoch_ms(ws) AS window_start, epoch_ms(ws + 1800000) AS window_end, count(*) AS cnt
 FROM w WHERE ws + 1800000 > ts_ms GROUP BY url, ws
 """
+
+
+def hour_completion(spark: SparkSession, folder: str, delay_ms: int = 2_000) -> DataFrame:
+    """When each hour's clicks and actions were both complete: the arrival number of
+    the row with which the slower feed had passed the hour by ``delay_ms``, or null
+    if it hasn't. Reports over both feeds can be made from then on."""
+    feeds = ["visits", "user_actions"]
+    rows = [load(spark, folder, name).select(F.lit(name).alias("feed"), "seq", "ts_ms") for name in feeds]
+    hours = completed_windows(rows[0].union(rows[1]), "feed", feeds, W.HOUR, delay_ms)
+    return hours.select(*W.window_bounds(), "complete_seq")
+
+
+HOUR_COMPLETION_SQL = """
+WITH r AS (SELECT seq, ts_ms, 1 AS feed FROM visits UNION ALL SELECT seq, ts_ms, 2 FROM user_actions),
+h AS (SELECT DISTINCT ts_ms - (ts_ms % 3600000 + 3600000) % 3600000 AS ws FROM r WHERE ts_ms IS NOT NULL),
+p AS (SELECT ws, min(seq) FILTER (WHERE feed = 1) AS v, min(seq) FILTER (WHERE feed = 2) AS a
+      FROM h LEFT JOIN r ON r.ts_ms >= ws + 3602000 GROUP BY ws)
+SELECT epoch_ms(ws) AS window_start, epoch_ms(ws + 3600000) AS window_end,
+       CASE WHEN v IS NOT NULL AND a IS NOT NULL THEN greatest(v, a) END AS complete_seq
+FROM p
+"""
