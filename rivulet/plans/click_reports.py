@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators import windows as W
+from rivulet.session import shuffle_tasks
 from rivulet.sources.tables import load
 
 
@@ -262,6 +263,11 @@ def periodic_user_pv(spark: SparkSession, folder: str, period_ms: int = 10_000)
     (at most one per row); each count then holds until the next such tick
     and is expanded over its run of ticks with a narrow ``explode``. No
     join or window touches the full grid of ticks.
+
+    The grid is far larger than the clicks, and nearly all of a written row is
+    its tick time. Users whose ticks fall on the same instants are therefore
+    expanded next to each other, an hour or so at a time: the same times then
+    repeat within a short distance, which column files compress well.
     """
     visits = load(spark, folder, "visits").select("user_name", "ts_ms")
     horizon = visits.select(F.max("ts_ms")).scalar()
@@ -276,11 +282,25 @@ def periodic_user_pv(spark: SparkSession, folder: str, period_ms: int = 10_000)
         F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cnt"),
         F.coalesce(F.lead("_k").over(w) - 1, last_k).alias("_until"))
     runs = runs.where(F.col("_k") <= last_k).withColumn("_until", F.least("_until", last_k))
-    ticks = runs.withColumn("_t", F.explode(F.sequence("_k", "_until")))
+    ticks = _by_instant(runs, period_ms).withColumn("_t", F.explode(F.sequence("_k", "_until")))
     return ticks.select("user_name", W.to_ts(F.col("_f") + F.col("_t") * F.lit(period_ms)).alias("tick_ts"),
                         F.col("_cnt").cast("long").alias("cnt"))
 
 
+def _by_instant(runs: DataFrame, period_ms: int, block: int = 360) -> DataFrame:
+    """Cut runs of ticks ``_k`` to ``_until`` where a block of ``block`` periods
+    ends, and put those of one block and the same instants next to each other."""
+    phase = F.pmod("_f", F.lit(period_ms))
+    period = ((F.col("_f") - phase) / F.lit(period_ms)).cast("long")
+    at = lambda tick: F.floor((period + F.col(tick)) / F.lit(block))
+    start = F.col("_block") * F.lit(block) - period
+    return (runs.repartition(shuffle_tasks(runs.sparkSession), phase)
+            .withColumn("_block", F.explode(F.sequence(at("_k"), at("_until"))))
+            .withColumn("_k", F.greatest("_k", start))
+            .withColumn("_until", F.least(F.col("_until"), start + F.lit(block - 1)))
+            .sortWithinPartitions(phase, "_block", "user_name", "_k"))
+
+
 PERIODIC_USER_PV_SQL = """
 WITH f AS (SELECT user_name, min(ts_ms) AS f FROM visits GROUP BY user_name),
 h AS (SELECT max(ts_ms) AS h FROM visits),

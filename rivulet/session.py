@@ -65,6 +65,12 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return root.rstrip("/")
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks to name for a shuffle whose rows grow much larger after it.
+    Adaptive execution sees small partitions and would merge them into few tasks."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of one job below the checkpoint root."""
     return f"{checkpoint_root(spark)}/rivulet/{purpose}-{uuid.uuid4().hex[:12]}"

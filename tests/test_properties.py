@@ -209,6 +209,17 @@ def test_synthetic_clicks_repeatable_and_uniform(spark):
     assert [r[0] for r in small(3)] == list(range(200)) and small(3)[1][3] == 15
 
 
+def test_periodic_counts_take_little_room(spark):
+    # Made-up clicks: 200 users start on 20 instants of the period and stay idle for a day.
+    rows = [(i, f"u{i}", "./a", 10_000 * (i // 20) + 7 * (i % 20)) for i in range(200)] + [(200, "end", "./a", 86_400_000)]
+    folder = write_tables(spark, visits=(rows, VISITS))
+    out = f"{folder}/ticks"
+    C.periodic_user_pv(spark, folder).write.parquet(out)
+    n = spark.read.parquet(out).count()
+    assert n == sum((86_400_000 - t) // 10_000 for _, _, _, t in rows)
+    assert sum(os.path.getsize(f"{out}/{f}") for f in os.listdir(out)) < 3 * n
+
+
 def test_buffered_export_flush_sizes(spark, folder, visits):
     import tempfile as tf
 
