@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -196,13 +197,15 @@ def partition_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def window_apply(spark: SparkSession, folder: str, fn: Callable[[tuple, pd.DataFrame], pd.DataFrame] | None = None,
-                 schema: str | None = None, size_ms: int = 10_000) -> DataFrame:
+                 schema: str | None = None, size_ms: int = 10_000, arrays: bool = False) -> DataFrame:
     """Run ``fn(key, rows)`` over all rows of one user and tumbling window.
 
     ``key`` is ``(user_name, window_start_ms, window_end_ms)`` and ``rows``
     the window's rows as pandas, ordered by time then ``seq``; ``fn`` returns
-    rows of ``schema``. Without a function, each window is summarised by its
-    row count, first and last URL and time span.
+    rows of ``schema``. With ``arrays``, ``rows`` is a dictionary of NumPy
+    arrays by column instead: most windows hold a few rows, and making a
+    DataFrame for each then costs more than the function. Without a function,
+    each window is summarised by its row count, first and last URL and time span.
 
     Each group's rows are gathered into one row first, and groups are handed
     to Python many at a time through ``mapInPandas``; this avoids a round
@@ -211,22 +214,23 @@ def window_apply(spark: SparkSession, folder: str, fn: Callable[[tuple, pd.DataF
     user's click rate.
     """
     if fn is None:
-        fn, schema = summarise_window, WINDOW_SUMMARY_SCHEMA
+        fn, schema, arrays = summarise_window, WINDOW_SUMMARY_SCHEMA, True
     rows = W.assign_windows(_visits(spark, folder), "ts_ms", size_ms)
     ordered = F.sort_array(F.collect_list(F.struct("ts_ms", "seq", "url")))
     groups = rows.groupBy("user_name", "_ws", "_we").agg(ordered.alias("_rows")).select(
         "user_name", "_ws", "_we",
         *[F.col("_rows").getField(c).alias(c) for c in ("ts_ms", "seq", "url")])
-    return groups.mapInPandas(_apply_per_group(fn), schema)
+    return groups.mapInPandas(_apply_per_group(fn, arrays), schema)
 
 
-def _apply_per_group(fn: Callable[[tuple, pd.DataFrame], pd.DataFrame | list[dict]]):
+def _apply_per_group(fn: Callable[[tuple, pd.DataFrame | dict], pd.DataFrame | list[dict]], arrays: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             frames, records = [], []
             for user, start, end, ts, seq, url in zip(batch["user_name"], batch["_ws"], batch["_we"],
                                                       batch["ts_ms"], batch["seq"], batch["url"]):
-                out = fn((user, start, end), pd.DataFrame({"ts_ms": ts, "seq": seq, "url": url}))
+                rows = {"ts_ms": ts, "seq": seq, "url": url}
+                out = fn((user, start, end), rows if arrays else pd.DataFrame(rows))
                 if isinstance(out, pd.DataFrame):
                     frames.append(out)
                 else:
@@ -242,15 +246,15 @@ WINDOW_SUMMARY_SCHEMA = ("user_name string, window_start timestamp, window_end t
                          "first_url string, last_url string, span_ms long")
 
 
-def summarise_window(key: tuple, rows: pd.DataFrame) -> list[dict]:
+def summarise_window(key: tuple, rows: pd.DataFrame | dict[str, np.ndarray]) -> list[dict]:
     """Default per-window function: size, first and last URL, time span.
 
     A function may return a pandas DataFrame or, cheaper for a few rows,
     a list of row dictionaries."""
     user, start, end = key
-    ts, urls = rows["ts_ms"].to_numpy(), rows["url"].to_numpy()
+    ts, urls = np.asarray(rows["ts_ms"]), np.asarray(rows["url"])
     return [{"user_name": user, "window_start": pd.Timestamp(int(start), unit="ms"),
-             "window_end": pd.Timestamp(int(end), unit="ms"), "cnt": len(rows),
+             "window_end": pd.Timestamp(int(end), unit="ms"), "cnt": len(ts),
              "first_url": urls[0], "last_url": urls[-1], "span_ms": int(ts[-1] - ts[0])}]
 
 

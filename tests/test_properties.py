@@ -177,6 +177,18 @@ def test_window_apply_summary(spark, folder, visits):
     assert got == want
 
 
+def test_window_apply_hands_over_arrays_or_frames(spark, folder, visits):
+    def last_seq(key, rows):
+        kind = type(rows).__name__
+        return [{"user_name": key[0], "kind": kind, "n": len(rows["url"]), "last": int(list(rows["seq"])[-1])}]
+
+    run = lambda arrays: {tuple(r) for r in R.window_apply(
+        spark, folder, last_seq, "user_name string, kind string, n long, last long", arrays=arrays).collect()}
+    frames, arrays = run(False), run(True)
+    assert {r[1] for r in frames} == {"DataFrame"} and {r[1] for r in arrays} == {"dict"}
+    assert {(u, n, s) for u, _, n, s in frames} == {(u, n, s) for u, _, n, s in arrays}
+
+
 def test_processing_time_followup(spark, folder, visits):
     rows = C.processing_time_followup(spark, folder).collect()
     assert len(rows) == len(visits)
