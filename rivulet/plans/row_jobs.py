@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rivulet.functions import strings as S
 from rivulet.operators import windows as W
 from rivulet.operators.ordered import running
+from rivulet.session import shuffle_tasks
 from rivulet.sources.tables import load
 
 PROBE_USER = "uptime_probe"
@@ -279,17 +280,21 @@ def generate_clicks(spark: SparkSession, users: DataFrame, urls: DataFrame, n: i
                     t0_ms: int, step_ms: int) -> DataFrame:
     """``n`` clicks with users and URLs drawn uniformly and independently from
     the given lists by seeded 64-bit hashes of the row id; the same arguments
-    give the same rows. Rows are generated in parallel by ``spark.range``."""
+    give the same rows. Rows are generated in parallel by ``spark.range``.
+
+    URLs can be long and each is drawn many times, so they join last and by
+    sorting: only ids and user names are shuffled, and rows come out grouped by
+    URL, which column files store once per group."""
     u = indexed_values(users, "user_name")
     r = indexed_values(urls, "url")
     ku = u.select(F.count(F.lit(1))).scalar()
     kr = r.select(F.count(F.lit(1))).scalar()
-    ids = spark.range(n).select(
-        F.col("id"),
-        F.pmod(F.xxhash64(F.col("id"), F.lit(seed), F.lit(1)), ku).alias("_ui"),
-        F.pmod(F.xxhash64(F.col("id"), F.lit(seed), F.lit(2)), kr).alias("_ri"))
-    out = (ids.join(u.withColumnRenamed("_idx", "_ui"), "_ui")
-           .join(r.withColumnRenamed("_idx", "_ri"), "_ri"))
+    draw = lambda stream, size: F.pmod(F.xxhash64(F.col("id"), F.lit(seed), F.lit(stream)), size)
+    named = (spark.range(n).select("id", draw(1, ku).alias("_ui"))
+             .join(u.withColumnRenamed("_idx", "_ui"), "_ui")
+             .select("id", "user_name", draw(2, kr).alias("_ri"))
+             .repartition(shuffle_tasks(spark), "_ri"))
+    out = named.join(r.withColumnRenamed("_idx", "_ri").hint("merge"), "_ri")
     return out.select("id", "user_name", "url", (F.lit(t0_ms) + F.col("id") * F.lit(step_ms)).alias("ts_ms"))
 
 

@@ -221,6 +221,15 @@ def test_synthetic_clicks_repeatable_and_uniform(spark):
     assert [r[0] for r in small(3)] == list(range(200)) and small(3)[1][3] == 15
 
 
+def test_synthetic_clicks_come_grouped_by_url(spark):
+    # Made-up visits, only to give the generator its value lists.
+    rows = [(i, f"user{i % 9}", f"./page{i % 30}", i) for i in range(90)]
+    folder = write_tables(spark, visits=(rows, VISITS))
+    urls = [r.url for r in R.synthetic_clicks(spark, folder, n=3_000, t0_ms=0).collect()]
+    assert len(set(urls)) == 30
+    assert sum(a != b for a, b in zip(urls, urls[1:])) == 29
+
+
 def test_periodic_counts_take_little_room(spark):
     # Made-up clicks: 200 users start on 20 instants of the period and stay idle for a day.
     rows = [(i, f"u{i}", "./a", 10_000 * (i // 20) + 7 * (i % 20)) for i in range(200)] + [(200, "end", "./a", 86_400_000)]
