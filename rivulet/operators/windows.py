@@ -144,20 +144,39 @@ def cumulate_rows(df: DataFrame, ts_col: str, size_ms: int, step_ms: int) -> Dat
     return df.withColumn("_ws", period).withColumn("_we", F.explode(ends))
 
 
-def sessions(df: DataFrame, keys: Sequence[str], ts_col: str, gap_ms: int) -> DataFrame:
+def sessions(df: DataFrame, keys: Sequence[str], ts_col: str, gap_ms: int, once: str | None = None) -> DataFrame:
     """Label each row with its session: a maximal run of a key's rows in which
     each row is at most ``gap_ms`` after the previous one. Adds ``_session``,
-    the start time of the row's session.
+    the start time of the row's session. With ``once``, a key's rows that are
+    equal in time and in that column are copies, and one of them is kept.
 
-    A row starts a session when the key's latest earlier time is more than
-    ``gap_ms`` before it; rows with equal times decide alike. The session
-    start is then the running maximum of start times. Both steps run on order
-    buckets, so a hot key is split across tasks.
+    Rows are cut into order buckets, so a hot key is split across tasks. Times
+    alone tell each bucket's last time and last session start; a marker row
+    carries both into the key's next bucket, where one window labels the rows.
+    Whole rows are therefore shuffled once.
     """
-    from rivulet.operators.ordered import running
-
     rows = add_order_bucket(df, ts_col, name="_sb")
-    rows = prior_max(rows, ts_col, ts_col, keys=keys, out="_prev_ts", bucket="_sb")
-    ts = F.col(ts_col)
-    starts = F.when(F.col("_prev_ts").isNull() | (ts - F.col("_prev_ts") > F.lit(gap_ms)), ts)
-    return running(rows, keys, [ts_col], {"_session": ("max", starts)}, bucket="_sb").drop("_prev_ts", "_sb")
+    ts, prev = F.col(ts_col), lambda w: F.lag(ts_col).over(w)
+    starts = lambda w: F.when(prev(w).isNull() | (ts - prev(w) > F.lit(gap_ms)), ts)
+
+    w_times = Window.partitionBy(*keys, "_sb").orderBy(ts_col)
+    per_bucket = (rows.select(*keys, "_sb", ts_col).withColumn("_start", starts(w_times))
+                  .groupBy(*keys, "_sb").agg(F.min(ts_col).alias("_first"), F.max(ts_col).alias("_last"),
+                                             F.max("_start").alias("_start")))
+    by_bucket = Window.partitionBy(*keys).orderBy("_sb")
+    before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    # A bucket's first row starts no session when it is close to the bucket before.
+    goes_on = (F.col("_start") == F.col("_first")) & (F.col("_first") - F.col("_before") <= F.lit(gap_ms))
+    markers = (per_bucket.withColumn("_before", F.max("_last").over(before))
+               .withColumn("_start", F.when(~F.coalesce(goes_on, F.lit(False)), F.col("_start")))
+               .select(*keys, "_sb", F.col("_before").alias(ts_col), F.max("_start").over(before).alias("_carried"),
+                       F.lit(True).alias("_marker"))
+               .where(ts.isNotNull()))
+
+    w = Window.partitionBy(*keys, "_sb").orderBy(ts_col, *([once] if once else []))
+    copy = F.coalesce((F.lag(once).over(w) == F.col(once)) & (prev(w) == ts), F.lit(False)) if once else F.lit(False)
+    marked = rows.withColumn("_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
+    labelled = (marked.select("*", F.when(F.col("_marker"), F.col("_carried")).otherwise(starts(w)).alias("_start"),
+                              copy.alias("_copy"))
+                .withColumn("_session", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    return labelled.where(~F.col("_marker") & ~F.col("_copy")).drop("_sb", "_marker", "_carried", "_start", "_copy")

@@ -155,8 +155,8 @@ def session_summary(spark: SparkSession, folder: str, gap_ms: int = 5_000) -> Da
 
     Repeated deliveries (equal ``seq``) count once.
     """
-    visits = load(spark, folder, "visits").dropDuplicates(["seq"])
-    s = W.sessions(visits, ["user_name"], "ts_ms", gap_ms)
+    visits = load(spark, folder, "visits").select("seq", "user_name", "url", "ts_ms")
+    s = W.sessions(visits, ["user_name"], "ts_ms", gap_ms, once="seq")
     # Two-level aggregate: per (session, url) first, so distinct pages need no
     # separate distinct-aggregation pass over the rows.
     order = F.struct("ts_ms", "seq")

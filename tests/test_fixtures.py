@@ -217,6 +217,16 @@ def test_sessions(spark):
     assert counts == {"u": 2, "v": 1}
 
 
+def test_sessions_across_order_buckets(spark):
+    # One session that runs through every order bucket, a copy of each of its rows, and one click after a pause.
+    rows = [(i, "u", f"./{i % 7}", 5_000 * i) for i in range(500)] * 2 + [(500, "u", "./z", 5_000 * 499 + 5_001)]
+    folder = write_tables(spark, visits=(rows, VISITS))
+    got = sorted(tuple(r) for r in C.session_summary(spark, folder).collect())
+    assert got == [("u", ts(0), ts(2_500_000), 500, 7, "./0", "./2"),
+                   ("u", ts(2_500_001), ts(2_505_001), 1, 1, "./z", "./z")]
+    assert sorted(r.cnt for r in C.session_count(spark, folder).collect()) == [1, 1000]
+
+
 def test_sql_window_job_over_csv(spark, clicks):
     folder = tempfile.mkdtemp(prefix="rivulet-csv-")
     write_csv(spark.read.parquet(f"{clicks}/visits.parquet").select("user_name", "url", "ts_ms"), f"{folder}/in")

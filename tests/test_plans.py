@@ -57,6 +57,13 @@ def test_lateness_sorts_no_clicks(spark, data_root, name):
     assert "Sort" not in below and "hashpartitioning" not in below and "BroadcastHashJoin" in below
 
 
+def test_sessions_shuffle_whole_rows_once(spark, data_root):
+    plan = _plan(click_reports.session_summary(spark, os.path.join(data_root, "sf0.01")))
+    # Copies are dropped where the sessions are labelled: rows are dealt by user and time, never by arrival number.
+    assert "hashpartitioning(seq" not in plan
+    assert plan.count("hashpartitioning(user_name") <= 5
+
+
 def test_hot_user_is_spread(spark):
     # Made-up clicks: one user holds half of all rows.
     rows = [(i, "hot" if i % 2 == 0 else f"u{i % 97}", f"./p{i % 5}", 1_000 * i) for i in range(4_000)]
