leader_history: follow single clicks, without grouping copies first

Symptom: leader_history wrote 470 MB and read 699 MB of shuffle data for 55 MB of clicks.
Evidence: Clicks were shuffled twice to group copies, once for the rows and once to lay out order buckets, then three times more with every column; totals per bucket sorted all rows again, as the bucket column had been copied under another name.
Fix: Each click is a step of its own, copies are ordered by their user's count, only lead changes carry a user into the last pass, and running() and prior_max() use the caller's bucket column itself.
Effect: at 1 GB of input CPU 1452 -> 624 s, shuffle 5.75 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.57 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 470 -> 269 MB; at 6 GB of input CPU 6623 -> 2536 s, shuffle 39.40 -> 9.35 GB, spill 0.07 -> 0.00 GB, read 2.53 -> 3.43 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 805 -> 537 MB; with hot keys, at 1 GB of input CPU 1067 -> 798 s, shuffle 5.44 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.56 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 436 -> 269 MB.

@@ -89,12 +89,13 @@ def add_order_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_
     return placed.withColumn(name, F.floor((F.col("_ob_i") + between) * buckets / parts).cast("long")).drop("_ob_i")
 
 
-def _bucketed(df: DataFrame, order_col: str, rows_per_bucket: int, bucket: str | None) -> DataFrame:
-    """``df`` with the working bucket column: a copy of ``bucket`` when the
-    caller already has one that rises with the order, else a new one."""
+def _bucketed(df: DataFrame, order_col: str, rows_per_bucket: int, bucket: str | None) -> tuple[DataFrame, str]:
+    """``df`` and its bucket column: the caller's ``bucket``, which rises with
+    the order, or else a new one. Chained passes keep the caller's column
+    itself, not a copy, so Spark knows rows that are already grouped by it."""
     if bucket is not None:
-        return df.withColumn(BUCKET, F.col(bucket))
-    return add_order_bucket(df, order_col, rows_per_bucket)
+        return df, bucket
+    return add_order_bucket(df, order_col, rows_per_bucket), BUCKET
 
 
 def prior_max(df: DataFrame, order_col: str, value: str | Column, keys: Sequence[str] | str = (),
@@ -111,15 +112,16 @@ def prior_max(df: DataFrame, order_col: str, value: str | Column, keys: Sequence
     """
     keys = _cols(keys)
     val = F.col(value) if isinstance(value, str) else value
-    b = _bucketed(df, order_col, rows_per_bucket, bucket).withColumn("_pm_v", val)
-    per_bucket = b.groupBy(*keys, BUCKET).agg(F.max("_pm_v").alias("_pm_b"),
-                                              F.min(order_col).alias("_pm_first"))
-    w_before = _window(keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    b, part = _bucketed(df, order_col, rows_per_bucket, bucket)
+    b = b.withColumn("_pm_v", val)
+    per_bucket = b.groupBy(*keys, part).agg(F.max("_pm_v").alias("_pm_b"),
+                                            F.min(order_col).alias("_pm_first"))
+    w_before = _window(keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     markers = per_bucket.select(
-        *keys, BUCKET, (F.col("_pm_first") - 1).alias(order_col),
+        *keys, part, (F.col("_pm_first") - 1).alias(order_col),
         F.max("_pm_b").over(w_before).alias("_pm_v"), F.lit(True).alias("_pm_marker"))
     rows = b.withColumn("_pm_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
-    w_in = (Window.partitionBy(*keys, BUCKET).orderBy(order_col)
+    w_in = (Window.partitionBy(*keys, part).orderBy(order_col)
             .rangeBetween(Window.unboundedPreceding, -1))
     return (rows.withColumn(out, F.max("_pm_v").over(w_in))
             .where(~F.col("_pm_marker"))
@@ -157,16 +159,16 @@ def running(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequence[str]
     def agg(kind: str, c: str) -> Column:
         return {"sum": F.sum(c), "max": F.max(c), "min": F.min(c)}[kind]
 
-    b = _bucketed(df, order_cols[0], rows_per_bucket, bucket)
+    b, part = _bucketed(df, order_cols[0], rows_per_bucket, bucket)
     b = b.select("*", *[value(kind, expr).alias(tmp[name]) for name, (kind, expr) in aggs.items()])
-    per_bucket = b.groupBy(*keys, BUCKET).agg(
+    per_bucket = b.groupBy(*keys, part).agg(
         *[agg(kinds[name], tmp[name]).alias(tmp[name]) for name in aggs])
-    w_before = _window(keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    w_before = _window(keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     markers = per_bucket.select(
-        *keys, BUCKET, F.lit(0).alias("_ra_rank"),
+        *keys, part, F.lit(0).alias("_ra_rank"),
         *[agg(kinds[name], tmp[name]).over(w_before).alias(tmp[name]) for name in aggs])
     rows = b.withColumn("_ra_rank", F.lit(1)).unionByName(markers, allowMissingColumns=True)
-    w_in = Window.partitionBy(*keys, BUCKET).orderBy("_ra_rank", *order_cols)
+    w_in = Window.partitionBy(*keys, part).orderBy("_ra_rank", *order_cols)
     upto = {False: w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow),
             True: w_in.rowsBetween(Window.unboundedPreceding, -1)}
     outs = [agg(kinds[name], tmp[name]).over(upto[kind == "prev_max"]).alias(name)
@@ -190,7 +192,8 @@ def with_lookback(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequence
     then sees exactly what a window partitioned by key alone would see.
     """
     keys, order_cols = _cols(keys), _cols(order_cols)
-    b = _bucketed(df, order_cols[0], rows_per_bucket, bucket)
+    b, part = _bucketed(df, order_cols[0], rows_per_bucket, bucket)
+    b = b.withColumn(BUCKET, F.col(part))
     # The last k rows of each (key, bucket): at most k per bucket.
     w_desc = Window.partitionBy(*keys, BUCKET).orderBy(*[F.col(c).desc() for c in order_cols])
     tail = b.withColumn("_lb_rn", F.row_number().over(w_desc)).where(F.col("_lb_rn") <= k).drop("_lb_rn")

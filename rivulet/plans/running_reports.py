@@ -97,29 +97,22 @@ def leader_history(spark: SparkSession, folder: str) -> DataFrame:
     """After every arriving click: which user leads in visit count, and with
     how many. A user whose count reaches the leader's takes the lead.
 
-    Copies of one delivery are grouped first (``m`` copies of a ``seq``), so
-    step numbers and per-user counts come from running sums at ``seq`` level
-    and stay consistent; the copies are expanded back at the end. The lead
+    Every row is a step of its own. Copies of one delivery are taken in the
+    order of their user's count, so steps and counts rise together. The lead
     passes at a step exactly when the updated user's count is at least the
     highest count reached before, so the leader after any step is the user of
     the latest such step: running maxima over the global arrival order.
     """
-    deliveries = (load(spark, folder, "visits").groupBy("seq", "user_name")
-                  .agg(F.count(F.lit(1)).alias("_m")))
-    d = add_order_bucket(deliveries, "seq", name="_db")
-    d = running(d, "user_name", "seq", {"_cu": ("sum", F.col("_m"))}, bucket="_db")
-    # Global step at each delivery, and the highest user count reached by
-    # earlier deliveries (seq is unique per delivery here).
-    d = running(d, [], "seq", {"_gs": ("sum", F.col("_m")), "_lprev": ("prev_max", F.col("_cu"))}, bucket="_db")
-    takes = F.col("_lprev").isNull() | (F.col("_cu") >= F.col("_lprev"))
-    d = prior_max(d, "seq", F.when(takes, F.struct("seq", "user_name")), out="_lead_before", bucket="_db")
-    steps = d.withColumn("_i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_m") - 1)))
-    c = F.col("_cu") - F.col("_m") + 1 + F.col("_i")
-    takes_i = F.col("_lprev").isNull() | (c >= F.col("_lprev"))
-    return steps.select(
-        (F.col("_gs") - F.col("_m") + 1 + F.col("_i")).alias("step"), "seq",
-        F.when(takes_i, F.col("user_name")).otherwise(F.col("_lead_before.user_name")).alias("leader"),
-        F.when(takes_i, c).otherwise(F.col("_lprev")).alias("leader_cnt"))
+    clicks = add_order_bucket(load(spark, folder, "visits").select("seq", "user_name"), "seq", name="_db")
+    d = running(clicks, "user_name", "seq", {"_cnt": ("count", F.lit(1))}, bucket="_db")
+    d = running(d, [], ["seq", "user_name", "_cnt"],
+                {"step": ("count", F.lit(1)), "_highest": ("prev_max", F.col("_cnt"))}, bucket="_db")
+    takes = F.col("_highest").isNull() | (F.col("_cnt") >= F.col("_highest"))
+    d = d.select("step", "seq", "_db", F.greatest("_cnt", "_highest").alias("leader_cnt"),
+                 F.when(takes, F.struct("step", "user_name")).alias("_new_lead"))
+    d = prior_max(d, "step", "_new_lead", out="_lead_before", bucket="_db")
+    leader = F.coalesce("_new_lead", "_lead_before")["user_name"]
+    return d.select("step", "seq", leader.alias("leader"), "leader_cnt")
 
 
 LEADER_HISTORY_SQL = """

@@ -116,6 +116,20 @@ def test_running_max_and_max_by_and_leader(spark):
                                            ("任盈盈", 2), ("依琳", 3)]
 
 
+def test_leader_history_with_copies_and_unnamed_users(spark):
+    # Made-up clicks: some arrive up to three times, some have no user name.
+    rows = [(i, (None, "a", "b", "a", "c")[i * i % 5], "./a", i) for i in range(60) for _ in range(1 + i % 7 // 3)]
+    got = sorted(tuple(r) for r in U.leader_history(spark, write_tables(spark, visits=(rows[::-1], VISITS))).collect())
+    want, counts, lead, most = [], {}, None, 0
+    for step, (seq, user, _, _) in enumerate(rows, 1):
+        counts[user] = counts.get(user, 0) + 1
+        if counts[user] >= most:
+            lead, most = user, counts[user]
+        want.append((step, seq, lead, most))
+    assert got == want
+    assert {lead for _, _, lead, _ in want} > {None}
+
+
 def test_word_counts(spark):
     others = ["world", "spark", "hive", "kylin", "hbase", "scala", "flink", "flume", "hbase", "kafka", "zk", "music"]
     folder = write_tables(spark, word_lines=([(i, "word.txt", f"hello {w}") for i, w in enumerate(others)], WORDS))

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from rivulet.operators.ordered import running
 from rivulet.plans import click_reports, log_reports, pairings, row_jobs, running_reports, window_reports
 from rivulet.plans import running_reports as U
 from tables import VISITS, write_tables
@@ -64,6 +65,21 @@ def test_sessions_shuffle_whole_rows_once(spark, data_root):
     assert plan.count("hashpartitioning(user_name") <= 5
 
 
+def test_leader_history_deals_out_no_row_by_arrival_number(spark, data_root):
+    plan = _plan(U.leader_history(spark, os.path.join(data_root, "sf0.01")))
+    # Copies need no grouping of their own; rows go straight from the scan to the first running count.
+    assert "hashpartitioning(seq" not in plan
+    assert "Generate" not in plan
+
+
+def test_totals_of_a_shared_bucket_need_no_second_sort(spark):
+    rows = spark.range(1_000).select("id", (F.col("id") % 7).alias("u"), F.floor(F.col("id") / 100).alias("part"))
+    first = running(rows, [], "id", {"n": ("count", F.lit(1))}, bucket="part")
+    after = _plan(first.groupBy("part").agg(F.max(F.struct("n", "u")))).split("Window [")[0]
+    # The running count leaves rows dealt out and sorted by bucket, which is all that the maximum needs.
+    assert "Exchange" not in after and "Sort [" not in after
+
+
 def test_hot_user_is_spread(spark):
     # Made-up clicks: one user holds half of all rows.
     rows = [(i, "hot" if i % 2 == 0 else f"u{i % 97}", f"./p{i % 5}", 1_000 * i) for i in range(4_000)]
